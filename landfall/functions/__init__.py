@@ -1,7 +1,8 @@
 """Column expressions for decoding, normalising and rendering feed records."""
 
 from landfall.functions.records import (
-    customer_record,
+    decode_customer_lines,
+    decode_transactions,
     daily_file_date,
     date_format_kind,
     history_text,
@@ -9,13 +10,13 @@ from landfall.functions.records import (
     normalized,
     raw_customer_fields,
     strip_one_cr,
-    transaction_columns,
+    split_raw_customers,
     transaction_date,
 )
 from landfall.functions.stamps import daily_name, load_date, run_stamp
 
 __all__ = [
-    "customer_record", "daily_file_date", "date_format_kind", "history_text",
+    "decode_customer_lines", "decode_transactions", "daily_file_date", "date_format_kind", "history_text",
     "is_blank_record", "normalized", "raw_customer_fields", "strip_one_cr",
-    "transaction_columns", "transaction_date", "daily_name", "load_date", "run_stamp",
+    "split_raw_customers", "transaction_date", "daily_name", "load_date", "run_stamp",
 ]

@@ -17,7 +17,7 @@ Two record dialects occur:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall import schemas
@@ -67,38 +67,37 @@ def _valid_integer(field: Column, sql_type: str) -> Column:
     return field.isNull() | (field.rlike(PLAIN_INTEGER) & field.try_cast(sql_type).isNotNull())
 
 
-def customer_record(line: Column | str) -> Column:
-    """Decode one customer line into a struct.
+def decode_customer_lines(df: DataFrame, line: str = "line",
+                          keep: list[str] | None = None) -> DataFrame:
+    """Decode customer lines in staged projections: the record is split once, its
+    fields unquoted once, and the checks and types read those columns.
 
-    Fields: ``blank`` (empty line, neither kept nor rejected), ``field_count``,
-    ``reason`` (null when well formed, else ``field_count``, ``bad_id`` or ``bad_age``)
-    and the five typed customer columns, set only for well-formed records.
+    Adds ``blank`` (empty line, neither kept nor rejected), ``field_count``, ``reason``
+    (null when well formed, else ``field_count``, ``bad_id`` or ``bad_age``) and the
+    five typed customer columns, set only for well-formed records.
     """
-    rec = strip_one_cr(line)
-    raw = csv_fields(rec)
-    values = F.transform(raw, unquote_or_null)
-    n = F.size(raw)
-    id_s, age_s = F.get(values, 0), F.get(values, 3)
-    reason = (F.when(n != 5, F.lit("field_count"))
-              .when(~_valid_integer(id_s, "int"), F.lit("bad_id"))
-              .when(~_valid_integer(age_s, "smallint"), F.lit("bad_age")))
-    ok = reason.isNull()
-    blank = rec == ""
-
-    def typed(v: Column, t: str | None = None) -> Column:
-        v = v.try_cast(t) if t else v
-        return F.when(ok & ~blank, v)
-
-    return F.struct(
-        blank.alias("blank"),
-        n.cast("int").alias("field_count"),
-        F.when(~blank, reason).alias("reason"),
-        typed(id_s, "int").alias("id"),
-        typed(F.get(values, 1)).alias("custfname"),
-        typed(F.get(values, 2)).alias("custlname"),
-        typed(age_s, "smallint").alias("custage"),
-        typed(F.get(values, 4)).alias("custprofession"),
-    )
+    keep = [c for c in (df.columns if keep is None else keep) if c != "_rec"]
+    s1 = df.select(*keep, strip_one_cr(line).alias("_rec"))
+    s2 = s1.select(*keep, (F.col("_rec") == "").alias("blank"),
+                   csv_fields("_rec").alias("_raw"))
+    s3 = s2.select(*keep, "blank", F.size("_raw").cast("int").alias("field_count"),
+                   F.transform("_raw", unquote_or_null).alias("_v"))
+    s4 = s3.select(*keep, "blank", "field_count",
+                   *[F.get(F.col("_v"), i).alias(f"_f{i}") for i in range(5)])
+    reason = (F.when(F.col("field_count") != 5, F.lit("field_count"))
+              .when(~_valid_integer(F.col("_f0"), "int"), F.lit("bad_id"))
+              .when(~_valid_integer(F.col("_f3"), "smallint"), F.lit("bad_age")))
+    s5 = s4.select(*keep, "blank", "field_count",
+                   F.when(~F.col("blank"), reason).alias("reason"),
+                   *[f"_f{i}" for i in range(5)])
+    ok = ~F.col("blank") & F.col("reason").isNull()
+    return s5.select(
+        *keep, "blank", "field_count", "reason",
+        F.when(ok, F.col("_f0").try_cast("int")).alias("id"),
+        F.when(ok, F.col("_f1")).alias("custfname"),
+        F.when(ok, F.col("_f2")).alias("custlname"),
+        F.when(ok, F.col("_f3").try_cast("smallint")).alias("custage"),
+        F.when(ok, F.col("_f4")).alias("custprofession"))
 
 
 def raw_customer_fields(line: Column | str) -> list[Column]:
@@ -108,35 +107,48 @@ def raw_customer_fields(line: Column | str) -> list[Column]:
     return [F.get(values, i).alias(f"_c{i}") for i in range(5)]
 
 
+def split_raw_customers(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
+    """Non-blank lines split untyped into ``_c0`` ... ``_c4``, the split done once."""
+    s1 = df.select(*keep, strip_one_cr(line).alias("_rec")).where(F.col("_rec") != "")
+    s2 = s1.select(*keep, F.transform(csv_fields("_rec"), unquote_or_null).alias("_v"))
+    return s2.select(*keep, *[F.get(F.col("_v"), i).alias(f"_c{i}") for i in range(5)])
+
+
 def _text_cell(parts: Column, i: int) -> Column:
     v = F.get(parts, i)
     return F.when(v == TEXT_NULL, F.lit(None).cast("string")).otherwise(v)
 
 
 def text_integer(cell: Column) -> Column:
-    digits = F.regexp_extract(cell, TEXT_INTEGER, 1)
-    return F.when(digits != "", digits).try_cast("int")
+    return F.nullif(F.regexp_extract(cell, TEXT_INTEGER, 1), F.lit("")).try_cast("int")
 
 
 def text_decimal(cell: Column) -> Column:
     return F.when(cell.rlike(TEXT_DECIMAL), F.trim(cell)).try_cast("double")
 
 
-def transaction_columns(line: Column | str, sep: str = ",") -> list[Column]:
-    """The nine typed transaction columns decoded by delimited-text-table rules."""
-    c = col(line)
-    parts = F.split(c, sep, -1)
-    cells = [_text_cell(parts, i) for i in range(9)]
+def decode_transactions(df: DataFrame, line: str = "line", keep: list[str] | None = None,
+                        sep: str = ",") -> DataFrame:
+    """Add the nine typed transaction columns, decoded by delimited-text-table rules,
+    in staged projections so each line is split once.
+
+    An empty line splits into one empty field, which no typed column accepts and the
+    string columns never reach, so it gives nine nulls.
+    """
+    keep = [c for c in df.columns if c != line] if keep is None else list(keep)
+    s1 = df.select(*keep, F.split(F.col(line), sep, -1).alias("_p"))
+    s2 = s1.select(*keep, *[_text_cell(F.col("_p"), i).alias(f"_t{i}") for i in range(9)])
     typed = []
     for i, field in enumerate(schemas.TRANSACTION.fields):
-        v = cells[i]
+        v = F.col(f"_t{i}")
         if field.name in ("txnno", "custno"):
             v = text_integer(v)
         elif field.name == "amount":
             v = text_decimal(v)
-        # An empty line is a record of nine nulls.
-        typed.append(F.when(c != "", v).cast(field.dataType).alias(field.name))
-    return typed
+        elif i == 0:
+            v = F.nullif(v, F.lit(""))
+        typed.append(v.cast(field.dataType).alias(field.name))
+    return s2.select(*keep, *typed)
 
 
 def normalized(c: Column | str) -> Column:

@@ -59,8 +59,7 @@ def customer_malformed_quarantine(spark: SparkSession, base: str,
 def customer_raw_split(spark: SparkSession, base: str) -> DataFrame:
     """Delivered lines split untyped into five strings; only blank lines are skipped."""
     f = feeds.cust_feed(spark, base)
-    return f.where(~records.is_blank_record("line")).select(
-        "line_id", "file_name", *records.raw_customer_fields("line"))
+    return records.split_raw_customers(f, "line", ["line_id", "file_name"])
 
 
 # ---------------------------------------------------------------------------- versions

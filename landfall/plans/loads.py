@@ -20,8 +20,8 @@ from landfall.sources import files as file_sources
 
 def history_rows_of(lines: DataFrame) -> DataFrame:
     """Landed lines (``batch_dt``, ``line``) decoded into history rows, load_dt last."""
-    return lines.select(*records.transaction_columns("line"),
-                        F.col("batch_dt").alias("load_dt"))
+    d = records.decode_transactions(lines, "line", ["batch_dt"])
+    return d.select(*schemas.TRANSACTION_FIELDS, F.col("batch_dt").alias("load_dt"))
 
 
 def rebuild_history(spark: SparkSession, lines: DataFrame, table: str, location: str) -> None:

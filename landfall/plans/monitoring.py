@@ -39,12 +39,12 @@ def delivery_row_counts(spark: SparkSession, base: str) -> DataFrame:
 def delivery_quality_summary(spark: SparkSession, base: str) -> DataFrame:
     """Blank, kept and rejected lines per customer delivery, one decode per line."""
     f = feeds.cust_feed(spark, base)
-    r = f.select("file_name", records.customer_record("line").alias("r"))
+    r = records.decode_customer_lines(f.select("file_name", "line"), "line", ["file_name"])
     g = r.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("r.blank"), 1)).alias("blank"),
-        F.count(F.when(~F.col("r.blank") & F.col("r.reason").isNull(), 1)).alias("kept"),
-        F.count(F.when(F.col("r.reason").isNotNull(), 1)).alias("rejected"))
+        F.count(F.when(F.col("blank"), 1)).alias("blank"),
+        F.count(F.when(~F.col("blank") & F.col("reason").isNull(), 1)).alias("kept"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("rejected"))
     denom = F.col("lines") - F.col("blank")
     return g.withColumn("reject_rate", F.when(denom != 0, F.col("rejected") / denom))
 

@@ -19,8 +19,7 @@ LOWERED = ("category", "state", "spendby")
 
 def typed_transactions_df(txn_feed: DataFrame) -> DataFrame:
     """Every landed line decoded by delimited-text rules, with its line metadata."""
-    return txn_feed.select("line_id", "batch_dt", "landed_at",
-                           *records.transaction_columns("line"))
+    return records.decode_transactions(txn_feed, "line", ["line_id", "batch_dt", "landed_at"])
 
 
 def transaction_text_parse(spark: SparkSession, base: str) -> DataFrame:

@@ -128,7 +128,8 @@ def external_partition_append(spark: SparkSession, df: DataFrame, table: str, lo
 def history_scan(spark: SparkSession, table: str) -> DataFrame:
     """The history table decoded into its typed columns, ``load_dt`` last."""
     t = spark.read.table(table)
-    return t.select(*records.transaction_columns("value"), F.col("load_dt"))
+    d = records.decode_transactions(t, "value", ["load_dt"])
+    return d.select(*schemas.TRANSACTION_FIELDS, "load_dt")
 
 
 def history_columns() -> list[str]:

@@ -26,8 +26,7 @@ def csv_scan_raw(spark: SparkSession, path: str) -> DataFrame:
     """Headerless CSV read untyped as ``_c0`` ... ``_c4`` strings: blank lines are
     skipped, short records padded with null, long ones cut, nothing else dropped."""
     lines = text_lines(spark, path)
-    return lines.where(~records.is_blank_record("value")).select(
-        *records.raw_customer_fields("value"))
+    return records.split_raw_customers(lines, "value", [])
 
 
 def csv_scan_typed(spark: SparkSession, path: str) -> DataFrame:
@@ -42,15 +41,15 @@ def typed_customers(lines: DataFrame, line: str = "line", keep: list[str] | None
     of the line in front."""
     keep = list(lines.columns if keep is None else keep)
     keep = [c for c in keep if c != line]
-    decoded = lines.select(*keep, records.customer_record(line).alias("_r"))
-    ok = decoded.where(~F.col("_r.blank") & F.col("_r.reason").isNull())
-    return ok.select(*keep, *[F.col(f"_r.{c}").alias(c) for c in schemas.CUSTOMER_FIELDS])
+    decoded = records.decode_customer_lines(lines, line, keep)
+    ok = decoded.where(~F.col("blank") & F.col("reason").isNull())
+    return ok.select(*keep, *schemas.CUSTOMER_FIELDS)
 
 
 def text_table_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """A delimited text table read by its own rules: no quoting, ``\\N`` is null, a bad
     cell is null, and every line, blank ones included, gives a row."""
-    return text_lines(spark, path).select(*records.transaction_columns("value", sep))
+    return records.decode_transactions(text_lines(spark, path), "value", [], sep)
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:

@@ -8,13 +8,8 @@ each batch under a folder named by its batch id, replacing it when replayed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from landfall import schemas, workspace
 from landfall.functions import records
@@ -50,7 +45,8 @@ def txn_ingest(spark: SparkSession, source: str, location: str, checkpoint: str)
     The file sink commits each micro-batch in its metadata log, so a restart resumes
     from the checkpoint and a retried batch is never visible twice."""
     s = file_stream(spark, source, TXN_FEED_SCHEMA)
-    rows = s.select(*records.transaction_columns("line"), F.col("batch_dt").alias("load_dt"))
+    rows = records.decode_transactions(s, "line", ["batch_dt"]).withColumnRenamed(
+        "batch_dt", "load_dt")
     out = rows.select(records.history_text().alias("value"), "load_dt")
     q = (out.writeStream.format("text").option("lineSep", "\n").partitionBy("load_dt")
          .option("checkpointLocation", checkpoint).outputMode("append").start(location))
@@ -59,7 +55,8 @@ def txn_ingest(spark: SparkSession, source: str, location: str, checkpoint: str)
 
 def read_ingested(spark: SparkSession, location: str) -> DataFrame:
     t = spark.read.schema("value string, load_dt string").option("lineSep", "\n").text(location)
-    return t.select(*records.transaction_columns("value"), "load_dt")
+    return records.decode_transactions(t, "value", ["load_dt"]).select(
+        *schemas.TRANSACTION_FIELDS, "load_dt")
 
 
 # -------------------------------------------------------------- daily aggregates
@@ -80,7 +77,7 @@ def daily_spend(spark: SparkSession, source: str, out: str, checkpoint: str,
     Each micro-batch emits the groups it changed (update mode); they are written under
     the batch's id, and the result table is the newest version of every group."""
     s = file_stream(spark, source, TXN_FEED_SCHEMA)
-    typed = s.select(*records.transaction_columns("line"))
+    typed = records.decode_transactions(s, "line", [])
     rows = _normalized_rows(typed).where(F.col("txnno").isNotNull()
                                          & F.col("txn_date").isNotNull())
     rows = rows.withColumn("event_time", F.col("txn_date").cast("timestamp"))
@@ -107,23 +104,34 @@ def read_daily_spend(spark: SparkSession, out: str) -> DataFrame:
 
 # -------------------------------------------------------------------- first seen
 
-def first_seen(df: DataFrame, key: str, order: list[str], schema: T.StructType) -> DataFrame:
-    """Pass on only the earliest row (by ``order``) of each ``key``, across the whole
-    stream: the key's state records that it was seen and is never forgotten."""
-    names = schema.fieldNames()
+def earliest_per_key(df: DataFrame, key: str, order: list[str], out: str,
+                     checkpoint: str) -> None:
+    """Keep, for every ``key`` across the whole stream, its earliest row by ``order``.
+
+    A streaming aggregation holds one row per key in checkpointed state (no watermark,
+    so nothing is forgotten); each micro-batch emits the keys it touched with their
+    earliest row so far (update mode) under a folder named by the batch id, so a
+    replayed batch rewrites the same folder. Partial aggregation runs in the JVM
+    before the shuffle, so re-sent copies collapse early."""
+    values = [c for c in df.columns if c != key]
+    agg = df.groupBy(key).agg(
+        F.min(F.struct(*order, *[c for c in values if c not in order])).alias("_first"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        (batch.select(key, "_first.*").withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+
+    q = (agg.writeStream.outputMode("update").foreachBatch(write)
+         .option("checkpointLocation", checkpoint).start())
+    run_to_end(q)
 
-    def pick(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        if pdf.empty:
-            return
-        state.update((True,))
-        yield pdf.sort_values(order, kind="mergesort").head(1)[names]
 
-    return df.groupBy(key).applyInPandasWithState(
-        pick, schema, T.StructType([T.StructField("seen", T.BooleanType())]),
-        "append", GroupStateTimeout.NoTimeout)
+def read_earliest(spark: SparkSession, out: str, key: str, columns: list[str]) -> DataFrame:
+    """The result table: the newest emitted row of every key (its earliest line)."""
+    u = spark.read.parquet(out)
+    rest = [c for c in columns if c != key]
+    latest = u.groupBy(key).agg(F.max_by(F.struct(*rest), "batch_id").alias("v"))
+    return latest.select(key, *[F.col(f"v.{c}").alias(c) for c in rest]).select(*columns)
 
 
 DEDUP_COLUMNS = ["line_id", "batch_dt", "landed_at", *schemas.TRANSACTION_FIELDS]
@@ -132,32 +140,34 @@ DEDUP_COLUMNS = ["line_id", "batch_dt", "landed_at", *schemas.TRANSACTION_FIELDS
 def txn_dedup(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
     """Drop re-sent transactions: only the first line of each transaction number."""
     s = file_stream(spark, source, TXN_FEED_SCHEMA)
-    typed = s.select("line_id", "batch_dt", "landed_at", *records.transaction_columns("line")) \
+    typed = records.decode_transactions(s, "line", ["line_id", "batch_dt", "landed_at"]) \
         .where(F.col("txnno").isNotNull())
-    schema = typed.select(*DEDUP_COLUMNS).schema
-    passed = first_seen(typed.select(*DEDUP_COLUMNS), "txnno", ["landed_at", "line_id"], schema)
-    q = (passed.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .outputMode("append").start(out))
-    run_to_end(q)
+    earliest_per_key(typed.select(*DEDUP_COLUMNS), "txnno", ["landed_at", "line_id"],
+                     out, checkpoint)
+
+
+def read_dedup(spark: SparkSession, out: str) -> DataFrame:
+    return read_earliest(spark, out, "txnno", DEDUP_COLUMNS)
 
 
 ARRIVAL_COLUMNS = ["name", "nominal_date", "arrived_at", "is_dir", "on_time"]
 
 
 def arrival_monitor(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
-    """Report each daily customer file once, when it first appears in the inbound area."""
+    """Report each daily customer file once, as it first appears in the inbound area."""
     s = file_stream(spark, source, LANDING_SCHEMA)
     nominal = records.daily_file_date("name")
     daily = s.where(F.col("area") == "inbound").select(
-        "name", "object_id", nominal.alias("nominal_date"),
-        F.col("modified_at").alias("arrived_at"), "is_dir").where(F.col("nominal_date").isNotNull())
-    schema = daily.schema
-    first = first_seen(daily, "name", ["arrived_at", "object_id"], schema)
-    report = first.select("name", "nominal_date", "arrived_at", "is_dir",
-                          (F.to_date("arrived_at") <= F.col("nominal_date")).alias("on_time"))
-    q = (report.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .outputMode("append").start(out))
-    run_to_end(q)
+        "name", F.col("modified_at").alias("arrived_at"), "object_id", "is_dir",
+        nominal.alias("nominal_date")).where(F.col("nominal_date").isNotNull())
+    earliest_per_key(daily, "name", ["arrived_at", "object_id"], out, checkpoint)
+
+
+def read_arrivals(spark: SparkSession, out: str) -> DataFrame:
+    first = read_earliest(spark, out, "name", ["name", "arrived_at", "object_id", "is_dir",
+                                                "nominal_date"])
+    return first.select("name", "nominal_date", "arrived_at", "is_dir",
+                        (F.to_date("arrived_at") <= F.col("nominal_date")).alias("on_time"))
 
 
 # ------------------------------------------------------------------ customer merge
