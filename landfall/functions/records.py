@@ -100,6 +100,17 @@ def decode_customer_lines(df: DataFrame, line: str = "line",
         F.when(ok, F.col("_f4")).alias("custprofession"))
 
 
+def emit_where(df: DataFrame, cond: Column, keep: list[str], fields: list[str]) -> DataFrame:
+    """Rows of ``df`` where ``cond`` holds, with ``keep`` and ``fields``.
+
+    The rows pass through a generator instead of a filter: the optimiser pushes filters
+    below projections by substituting their expressions, which would evaluate an
+    expensive decode once for the filter and again for the output."""
+    rec = F.struct(*[F.col(c) for c in fields])
+    g = df.select(*keep, F.explode(F.when(cond, F.array(rec))).alias("_e"))
+    return g.select(*keep, *[F.col(f"_e.{c}").alias(c) for c in fields])
+
+
 def raw_customer_fields(line: Column | str) -> list[Column]:
     """The first five quote-aware fields as strings (``_c0`` ... ``_c4``), padded with
     null and cut after the fifth, as an untyped CSV read gives them."""

@@ -430,6 +430,123 @@ j AS (SELECT COALESCE(m.id, e.id) AS id,
       FROM m FULL OUTER JOIN e ON m.id = e.id)
 SELECT * FROM j WHERE status IS NOT NULL"""
 
+
+_HISTORY = ("history AS (SELECT txnno, txndate, custno, amount, category, product, city, state, "
+            "spendby, batch_dt AS load_dt FROM typed_txn)")
+
+TRANSACTIONS_HISTORY_REBUILD_SQL = "WITH " + TYPED_TRANSACTIONS_CTE + ", " + _HISTORY + \
+    " SELECT * FROM history"
+
+HISTORY_DATE_RANGE_READ_SQL = "WITH " + TYPED_TRANSACTIONS_CTE + ", " + _HISTORY + """
+SELECT * FROM history
+WHERE CAST(load_dt AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'"""
+
+
+def _text(c: str, kind: str = "s") -> str:
+    v = f"CAST({c} AS VARCHAR)" if kind != "s" else c
+    return f"COALESCE({v}, '\\N')"
+
+
+HISTORY_PARTITION_TEXT_SQL = "WITH " + TYPED_TRANSACTIONS_CTE + """
+SELECT concat_ws(',', """ + ", ".join(
+    _text(c, "n" if c in ("txnno", "custno", "amount") else "s") for c in _TXN_NAMES) + """) AS text
+FROM typed_txn WHERE batch_dt = '2024-03-05'"""
+
+BATCH_RECONCILIATION_SQL = """
+SELECT batch_dt AS load_dt, count(*) AS source_rows, count(*) AS target_rows, true AS matched
+FROM txn_feed GROUP BY batch_dt"""
+
+TRANSACTIONS_LOAD_RESUME_SQL = "WITH " + TYPED_TRANSACTIONS_CTE + ", " + _HISTORY + ", " + \
+    _LOG + ", " + _DONE + """
+SELECT * FROM history WHERE load_dt NOT IN (SELECT load_dt FROM done WHERE done)"""
+
+_EXTRACT = ("extract AS (SELECT id, custfname, custlname, custprofession, custage "
+            "FROM typed_cust WHERE file_name = 'custs')")
+
+AGE_PARTITION_INVENTORY_SQL = "WITH " + TYPED_CUSTOMERS_CTE + ", " + _EXTRACT + """
+SELECT CASE WHEN custage IS NULL THEN 'custage=__HIVE_DEFAULT_PARTITION__'
+            ELSE 'custage=' || CAST(custage AS VARCHAR) END AS partition_dir,
+       custage, count(*) AS n_rows FROM extract GROUP BY custage"""
+
+CUSTOMERS_BY_AGE_RANGE_SQL = "WITH " + TYPED_CUSTOMERS_CTE + ", " + _EXTRACT + """
+SELECT * FROM extract WHERE custage BETWEEN 30 AND 39"""
+
+
+def _json_field(c: str, numeric: bool = False) -> str:
+    v = f"CAST({c} AS VARCHAR)" if numeric else f"to_json({c})"
+    return f"CASE WHEN {c} IS NOT NULL THEN '\"{c}\":' || {v} END"
+
+
+CUSTOMER_JSON_EXPORT_SQL = "WITH " + SNAPSHOT_CTE + """
+SELECT id, '{' || concat_ws(',', """ + ", ".join([
+    _json_field("id", True), _json_field("custfname"), _json_field("custlname"),
+    _json_field("custprofession"), _json_field("custage", True)]) + """) || '}' AS json
+FROM snapshot"""
+
+CUSTOMER_UPSERT_MERGE_SQL = "WITH " + SNAPSHOT_CTE + """
+SELECT id, custfname, custlname, custprofession, custage FROM snapshot
+UNION ALL
+SELECT CAST(id AS INTEGER), custfname, custlname, custprofession, custage
+FROM cust_master WHERE id IS NULL"""
+
+_VERSIONS = (
+    "versions AS (SELECT id, CAST(NULL AS TIMESTAMP) AS delivered_at, CAST(NULL AS BIGINT) "
+    "AS line_id, CAST(NULL AS VARCHAR) AS file_name, custfname, custlname, custage, "
+    "custprofession FROM master_v UNION ALL SELECT id, delivered_at, line_id, file_name, "
+    "custfname, custlname, custage, custprofession FROM typed_cust WHERE id IS NOT NULL "
+    "AND regexp_matches(file_name, '^custs(_[0-9]{6})?$'))")
+
+CUSTOMER_SCD2_HISTORY_SQL = "WITH " + SNAPSHOT_CTE + ", " + _VERSIONS + """
+, l AS (SELECT *, lag((custfname, custlname, custage, custprofession)) OVER w AS prev,
+               row_number() OVER w AS pos
+        FROM versions WINDOW w AS (PARTITION BY id ORDER BY delivered_at NULLS FIRST,
+                                   line_id NULLS FIRST)),
+o AS (SELECT * FROM l
+      WHERE pos = 1 OR prev IS DISTINCT FROM (custfname, custlname, custage, custprofession))
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, custfname, custlname, custage,
+       custprofession, delivered_at AS valid_from, lead(delivered_at) OVER w AS valid_to,
+       lead(1) OVER w IS NULL AS is_current
+FROM o WINDOW w AS (PARTITION BY id ORDER BY delivered_at NULLS FIRST, line_id NULLS FIRST)"""
+
+CUSTOMER_DELIVERY_DIFF_SQL = "WITH " + SNAPSHOT_CTE + ", " + _VERSIONS + """
+, f AS (SELECT file_name, id, min((delivered_at, line_id)) AS first,
+               arg_max((custfname, custlname, custage, custprofession), (delivered_at, line_id))
+                 AS cur
+        FROM versions WHERE file_name IS NOT NULL GROUP BY file_name, id),
+p AS (SELECT f.file_name, f.id, f.cur,
+             (SELECT arg_max((v.custfname, v.custlname, v.custage, v.custprofession),
+                             (COALESCE(v.delivered_at, TIMESTAMP '0001-01-01'),
+                              COALESCE(v.line_id, -1)))
+              FROM versions v WHERE v.id = f.id AND (v.delivered_at IS NULL
+                OR (v.delivered_at, v.line_id) < f.first)) AS prev,
+             (SELECT count(*) FROM versions v WHERE v.id = f.id AND (v.delivered_at IS NULL
+                OR (v.delivered_at, v.line_id) < f.first)) AS n_prev
+      FROM f)
+SELECT file_name, id,
+       CASE WHEN n_prev = 0 THEN 'new'
+            WHEN cur IS DISTINCT FROM prev THEN 'changed' ELSE 'unchanged' END AS status,
+       CASE WHEN n_prev = 0 THEN []::VARCHAR[] ELSE list_filter([
+         CASE WHEN cur[1] IS DISTINCT FROM prev[1] THEN 'custfname' END,
+         CASE WHEN cur[2] IS DISTINCT FROM prev[2] THEN 'custlname' END,
+         CASE WHEN cur[3] IS DISTINCT FROM prev[3] THEN 'custage' END,
+         CASE WHEN cur[4] IS DISTINCT FROM prev[4] THEN 'custprofession' END],
+         lambda x: x IS NOT NULL) END AS changed_fields
+FROM p"""
+
+CUSTOMER_DUPLICATE_CLUSTERS_SQL = "WITH " + SNAPSHOT_CTE + """
+, k AS (SELECT id, replace(lower(trim(custfname, ' ')), 'ß', 'ss') || chr(0) ||
+               replace(lower(trim(custlname, ' ')), 'ß', 'ss') AS nk, CAST(custage AS INTEGER) AS age
+        FROM snapshot WHERE custfname IS NOT NULL AND custlname IS NOT NULL
+          AND custage IS NOT NULL),
+a AS (SELECT DISTINCT nk, age FROM k),
+gap AS (SELECT nk, age, CASE WHEN age - lag(age) OVER (PARTITION BY nk ORDER BY age) <= 1
+                             THEN 0 ELSE 1 END AS brk FROM a),
+g AS (SELECT nk, age, sum(brk) OVER (PARTITION BY nk ORDER BY age
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS island FROM gap),
+m AS (SELECT k.id, k.nk, g.island FROM k JOIN g USING (nk, age)),
+c AS (SELECT nk, island, min(id) AS cluster_id, count(*) AS size FROM m GROUP BY 1, 2)
+SELECT m.id, c.cluster_id, c.size FROM m JOIN c USING (nk, island) WHERE c.size >= 2"""
+
 APPROX_REFERENCE = {
     "approx_distinct_customers_daily": "WITH " + CURATED_CTE + """
 SELECT txn_date, count(*) AS txns, count(DISTINCT custno)::DOUBLE AS est_customers
@@ -481,6 +598,18 @@ _NAMED = {
     "preview_rows": PREVIEW_ROWS_SQL,
     "delivery_quality_summary": DELIVERY_QUALITY_SUMMARY_SQL,
     "master_extract_reconciliation": MASTER_EXTRACT_RECONCILIATION_SQL,
+    "transactions_history_rebuild": TRANSACTIONS_HISTORY_REBUILD_SQL,
+    "history_date_range_read": HISTORY_DATE_RANGE_READ_SQL,
+    "history_partition_text": HISTORY_PARTITION_TEXT_SQL,
+    "batch_reconciliation": BATCH_RECONCILIATION_SQL,
+    "transactions_load_resume": TRANSACTIONS_LOAD_RESUME_SQL,
+    "age_partition_inventory": AGE_PARTITION_INVENTORY_SQL,
+    "customers_by_age_range": CUSTOMERS_BY_AGE_RANGE_SQL,
+    "customer_json_export": CUSTOMER_JSON_EXPORT_SQL,
+    "customer_upsert_merge": CUSTOMER_UPSERT_MERGE_SQL,
+    "customer_scd2_history": CUSTOMER_SCD2_HISTORY_SQL,
+    "customer_delivery_diff": CUSTOMER_DELIVERY_DIFF_SQL,
+    "customer_duplicate_clusters": CUSTOMER_DUPLICATE_CLUSTERS_SQL,
 }
 
 

@@ -42,8 +42,8 @@ def typed_customers(lines: DataFrame, line: str = "line", keep: list[str] | None
     keep = list(lines.columns if keep is None else keep)
     keep = [c for c in keep if c != line]
     decoded = records.decode_customer_lines(lines, line, keep)
-    ok = decoded.where(~F.col("blank") & F.col("reason").isNull())
-    return ok.select(*keep, *schemas.CUSTOMER_FIELDS)
+    return records.emit_where(decoded, ~F.col("blank") & F.col("reason").isNull(), keep,
+                              schemas.CUSTOMER_FIELDS)
 
 
 def text_table_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
-from landfall.plans import analytics, customers, monitoring, reference_sql, transactions
+from landfall.plans import analytics, customers, jobs, monitoring, reference_sql, transactions
 
 JOBS = {
     "customer_typed_parse": customers.customer_typed_parse,
@@ -55,6 +55,18 @@ JOBS = {
     "preview_rows": customers.preview_rows,
     "delivery_quality_summary": monitoring.delivery_quality_summary,
     "master_extract_reconciliation": customers.master_extract_reconciliation,
+    "transactions_history_rebuild": jobs.transactions_history_rebuild,
+    "history_date_range_read": jobs.history_date_range_read,
+    "history_partition_text": jobs.history_partition_text,
+    "batch_reconciliation": jobs.batch_reconciliation,
+    "transactions_load_resume": jobs.transactions_load_resume,
+    "age_partition_inventory": jobs.age_partition_inventory,
+    "customers_by_age_range": jobs.customers_by_age_range,
+    "customer_json_export": jobs.customer_json_export,
+    "customer_upsert_merge": customers.customer_upsert_merge,
+    "customer_scd2_history": customers.customer_scd2_history,
+    "customer_delivery_diff": customers.customer_delivery_diff,
+    "customer_duplicate_clusters": customers.customer_duplicate_clusters,
 }
 
 SQL = reference_sql.all_queries()
