@@ -547,6 +547,67 @@ m AS (SELECT k.id, k.nk, g.island FROM k JOIN g USING (nk, age)),
 c AS (SELECT nk, island, min(id) AS cluster_id, count(*) AS size FROM m GROUP BY 1, 2)
 SELECT m.id, c.cluster_id, c.size FROM m JOIN c USING (nk, island) WHERE c.size >= 2"""
 
+
+LATE_DELIVERIES_SQL = """
+WITH f AS (SELECT file_name, min(delivered_at) AS first_delivered,
+                  max(delivered_at) AS last_delivered, count(*) AS lines
+           FROM cust_feed WHERE regexp_matches(file_name, '^custs_[0-9]{6}$') GROUP BY 1),
+d AS (SELECT *, CAST(try_strptime(substr(file_name, 7, 4) || '20' || substr(file_name, 11, 2),
+                                  '%m%d%Y') AS DATE) AS nominal_date FROM f)
+SELECT file_name, nominal_date, first_delivered, last_delivered,
+       CAST(date_diff('day', nominal_date, CAST(first_delivered AS DATE)) AS INTEGER) AS days_late,
+       lines
+FROM d WHERE nominal_date IS NOT NULL
+  AND date_diff('day', nominal_date, CAST(first_delivered AS DATE)) > 0"""
+
+TXNDATE_FORMAT_PROFILE_SQL = "WITH " + TYPED_TRANSACTIONS_CTE + """
+, k AS (SELECT batch_dt, txndate,
+          CASE WHEN regexp_matches(txndate, '^[0-9]{2}-[0-9]{2}-[0-9]{4}$')
+               THEN CAST(try_strptime(txndate, '%m-%d-%Y') AS DATE) END AS us,
+          CASE WHEN regexp_matches(txndate, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+               THEN CAST(try_strptime(txndate, '%Y-%m-%d') AS DATE) END AS iso FROM typed_txn),
+f AS (SELECT batch_dt, CASE WHEN txndate IS NULL THEN 'null' WHEN txndate = '' THEN 'empty'
+                            WHEN us IS NOT NULL THEN 'MM-dd-yyyy'
+                            WHEN iso IS NOT NULL THEN 'yyyy-MM-dd' ELSE 'other' END AS format,
+             COALESCE(us, iso) AS d FROM k)
+SELECT batch_dt, format, count(*) AS lines, min(d) AS min_date, max(d) AS max_date
+FROM f GROUP BY 1, 2"""
+
+TXNNO_CONFLICTS_SQL = "WITH " + TYPED_TRANSACTIONS_CTE + """
+SELECT txnno, count(DISTINCT (txndate, custno, amount, category, product, city, state, spendby))
+         AS versions,
+       count(*) AS lines, min(landed_at) AS first_landed, max(landed_at) AS last_landed,
+       list_sort(list_distinct(list(amount) FILTER (WHERE amount IS NOT NULL))) AS amounts
+FROM typed_txn WHERE txnno IS NOT NULL GROUP BY txnno
+HAVING count(DISTINCT (txndate, custno, amount, category, product, city, state, spendby)) >= 2"""
+
+VALUE_VARIANTS_REPORT_SQL = "WITH " + TYPED_TRANSACTIONS_CTE + """
+, v AS (SELECT 'category' AS column_name, category AS raw_value FROM typed_txn
+        UNION ALL SELECT 'state', state FROM typed_txn
+        UNION ALL SELECT 'spendby', spendby FROM typed_txn)
+SELECT column_name, raw_value, lower(NULLIF(trim(raw_value, ' ' || chr(9) || chr(13)), ''))
+         AS normalized, count(*) AS n_rows
+FROM v WHERE raw_value IS NOT NULL GROUP BY 1, 2"""
+
+
+def _profile(dataset: str, day: str, src: str, cols: list[tuple[str, bool]]) -> str:
+    parts = []
+    for c, is_str in cols:
+        blank = (f"count(*) FILTER (WHERE regexp_matches({c}, '^[ ' || chr(9) || chr(13) || ']*$'))"
+                 if is_str else "0")
+        parts.append(f"SELECT '{dataset}' AS dataset, {day} AS day, '{c}' AS column_name, "
+                     f"count(*) AS n_rows, count(*) - count({c}) AS nulls, {blank} AS blanks "
+                     f"FROM {src} GROUP BY {day}")
+    return " UNION ALL ".join(parts)
+
+
+COLUMN_NULL_PROFILE_SQL = "WITH " + TYPED_TRANSACTIONS_CTE + ", " + TYPED_CUSTOMERS_CTE + " " + \
+    _profile("transactions", "batch_dt", "typed_txn",
+             [(c, c not in ("txnno", "custno", "amount")) for c in _TXN_NAMES]) + \
+    " UNION ALL " + _profile("customers", "file_name", "typed_cust",
+                             [("id", False), ("custfname", True), ("custlname", True),
+                              ("custage", False), ("custprofession", True)])
+
 APPROX_REFERENCE = {
     "approx_distinct_customers_daily": "WITH " + CURATED_CTE + """
 SELECT txn_date, count(*) AS txns, count(DISTINCT custno)::DOUBLE AS est_customers
@@ -610,6 +671,11 @@ _NAMED = {
     "customer_scd2_history": CUSTOMER_SCD2_HISTORY_SQL,
     "customer_delivery_diff": CUSTOMER_DELIVERY_DIFF_SQL,
     "customer_duplicate_clusters": CUSTOMER_DUPLICATE_CLUSTERS_SQL,
+    "late_deliveries": LATE_DELIVERIES_SQL,
+    "txndate_format_profile": TXNDATE_FORMAT_PROFILE_SQL,
+    "txnno_conflicts": TXNNO_CONFLICTS_SQL,
+    "value_variants_report": VALUE_VARIANTS_REPORT_SQL,
+    "column_null_profile": COLUMN_NULL_PROFILE_SQL,
 }
 
 
