@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from landfall import schemas
 
-# A field is either a double-quoted run ending at a comma or the end of the record,
-# or any run of characters without a comma.
-CSV_FIELD_PATTERN = r'(?:^|,)("[^"]*"(?=,|\z)|[^,]*)'
+# Applied to the record with a comma put in front, so that every field is matched
+# together with the comma before it and no match is empty: a field is a double-quoted
+# run (which may hold commas) plus anything up to the next comma, or any run of
+# characters without a comma.
+CSV_FIELD_PATTERN = r',("[^"]*"[^,]*|[^,]*)'
 # An integer as a typed CSV read accepts it: optional sign, digits, nothing else.
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
 # An integer cell of a delimited text table: its integer part is kept.
@@ -53,7 +55,7 @@ def is_blank_record(line: Column | str) -> Column:
 
 def csv_fields(record: Column | str) -> Column:
     """Quote-aware fields of a CSV record, quotes still attached."""
-    return F.regexp_extract_all(col(record), F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), col(record)), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def unquote_or_null(field: Column) -> Column:

@@ -79,7 +79,7 @@ TYPED_CUSTOMERS_CTE = (
     "cust_rec AS (SELECT line_id, file_name, delivered_at, line, "
     "CASE WHEN ends_with(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END "
     "AS rec FROM cust_feed), "
-    "cust_fields AS (SELECT *, regexp_extract_all(rec, '(?:^|,)(\"[^\"]*\"|[^,]*)', 1) AS raw "
+    "cust_fields AS (SELECT *, regexp_extract_all(',' || rec, ',(\"[^\"]*\"[^,]*|[^,]*)', 1) AS raw "
     "FROM cust_rec WHERE rec <> ''), "
     f"cust_vals AS (SELECT *, list_transform(raw, lambda x: {_UNQUOTE}) AS v FROM cust_fields), "
     "cust_checked AS (SELECT *, CASE WHEN len(raw) <> 5 THEN 'field_count' "
