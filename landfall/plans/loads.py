@@ -101,24 +101,32 @@ def compact_batches(spark: SparkSession, staging: str, keep_root: str, n: int =
     lines = (spark.read.option("lineSep", "\n").text(f"{staging.rstrip('/')}/*")
              .select(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
                      .alias("batch"), "value"))
-    part = F.pmod(F.monotonically_increasing_id(), F.lit(n)).cast("int")
     out = workspace.run_folder(spark, "compaction")
-    (lines.withColumn("part", part).repartition("batch", "part").write
-     .partitionBy("batch", "part").option("lineSep", "\n").text(out))
+    if n == 1:
+        # One task per batch writes the batch's single file.
+        (lines.repartition("batch").write.partitionBy("batch")
+         .option("lineSep", "\n").text(out))
+    else:
+        part = F.pmod(F.monotonically_increasing_id(), F.lit(n)).cast("int")
+        (lines.withColumn("part", part).repartition("batch", "part").write
+         .partitionBy("batch", "part").option("lineSep", "\n").text(out))
+    written = set(workspace.list_names(spark, out))
     done = []
     for b in batches:
         new_dir = f"{out}/batch={b}"
-        target_tmp = f"{out}/ready/{b}"
-        workspace.mkdirs(spark, target_tmp)
-        for k in range(n):
-            pdir = f"{new_dir}/part={k}"
-            fs_names = workspace.data_files(spark, pdir)
-            if fs_names:
-                workspace.rename(spark, f"{pdir}/{fs_names[0]}", f"{target_tmp}/part-{k:05d}.txt")
-            else:
-                workspace.touch(spark, f"{target_tmp}/part-{k:05d}.txt")
+        if n > 1 or f"batch={b}" not in written:
+            ready = f"{out}/ready/{b}"
+            workspace.mkdirs(spark, ready)
+            for k in range(n):
+                pdir = f"{new_dir}/part={k}" if n > 1 else new_dir
+                names = workspace.data_files(spark, pdir)
+                if names:
+                    workspace.rename(spark, f"{pdir}/{names[0]}", f"{ready}/part-{k:05d}.txt")
+                else:
+                    workspace.touch(spark, f"{ready}/part-{k:05d}.txt")
+            new_dir = ready
         workspace.rename(spark, f"{staging}/{b}", f"{keep_root}/{b}")
-        workspace.rename(spark, target_tmp, f"{staging}/{b}")
+        workspace.rename(spark, new_dir, f"{staging}/{b}")
         done.append(b)
     return done
 

@@ -51,22 +51,24 @@ def delivery_quality_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def column_null_profile(spark: SparkSession, base: str) -> DataFrame:
     """Nulls and blank strings per column per batch (transactions) or delivery
-    (customers), computed in one pass per feed by unpivoting the columns."""
+    (customers). Each feed is read once into one wide aggregation per day (partial
+    counts per task); only the small per-day result is unpivoted into rows."""
     blank_chars = r"^[ \t\r]*$"
 
     def profile(df: DataFrame, dataset: str, day: str, schema) -> DataFrame:
+        aggs = [F.count(F.lit(1)).alias("n_rows")]
+        for fld in schema.fields:
+            aggs.append(F.count(F.when(F.col(fld.name).isNull(), 1)).alias(f"{fld.name}__n"))
+            blank = (F.count(F.when(F.col(fld.name).rlike(blank_chars), 1))
+                     if fld.dataType.typeName() == "string" else F.lit(0).cast("bigint"))
+            aggs.append(blank.alias(f"{fld.name}__b"))
+        wide = df.groupBy(F.col(day).alias("day")).agg(*aggs)
         cells = [F.struct(F.lit(fld.name).alias("column_name"),
-                          F.col(fld.name).isNull().alias("is_null"),
-                          (F.col(fld.name).rlike(blank_chars) if fld.dataType.typeName() == "string"
-                           else F.lit(False)).alias("is_blank"))
-                 for fld in schema.fields]
-        per_day = df.groupBy(F.col(day).alias("day")).agg(F.count(F.lit(1)).alias("n_rows"))
-        long = df.select(F.col(day).alias("day"), F.explode(F.array(*cells)).alias("c"))
-        g = long.groupBy("day", "c.column_name").agg(
-            F.count(F.when(F.col("c.is_null"), 1)).alias("nulls"),
-            F.count(F.when(F.coalesce(F.col("c.is_blank"), F.lit(False)), 1)).alias("blanks"))
-        return g.join(per_day, "day").select(F.lit(dataset).alias("dataset"), "day",
-                                             "column_name", "n_rows", "nulls", "blanks")
+                          F.col(f"{fld.name}__n").alias("nulls"),
+                          F.col(f"{fld.name}__b").alias("blanks")) for fld in schema.fields]
+        long = wide.select("day", "n_rows", F.explode(F.array(*cells)).alias("c"))
+        return long.select(F.lit(dataset).alias("dataset"), "day", "c.column_name", "n_rows",
+                           "c.nulls", "c.blanks")
 
     t = transactions.transaction_text_parse(spark, base)
     c = customers.customer_typed_parse(spark, base)

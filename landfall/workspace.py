@@ -80,13 +80,14 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Atomic rename where the file system provides one (HDFS, local)."""
+    """Atomic rename where the file system provides one (HDFS, local). ``dst`` must not
+    exist; its parent folder is created when missing."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
+    if fs.rename(s, d):
+        return
     parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(s, d):
+    if parent is None or fs.exists(parent) or not fs.mkdirs(parent) or not fs.rename(s, d):
         raise OSError(f"could not rename {src} to {dst}")
 
 
