@@ -10,6 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from landfall import workspace
+
+
+def _range_cut(df: DataFrame, *order: Column) -> DataFrame:
+    """``df`` range-partitioned on ``order`` with each row's partition id in ``_pid``,
+    written once to the shared folder and read back.
+
+    The range bounds come from a sample of the input; writing the cut fixes every row's
+    partition id, so the per-partition counts and the rows they offset always agree,
+    however often later steps read it and even if a task is retried.
+    """
+    path = workspace.run_folder(df.sparkSession, "range-cut")
+    df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()) \
+        .write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
 
 def heavy_keys(df: DataFrame, key: str, share: float) -> list:
     """Keys holding at least ``share`` of the rows of ``df``.
@@ -56,13 +72,12 @@ def rank_desc_within(df: DataFrame, group: str, value: str, rank_col: str = "ran
     """``rank_col`` = 1 + the number of rows of the same ``group`` with a strictly
     greater ``value`` (ties share a rank), without sending a whole group to one task.
 
-    Rows are range-partitioned on (group, value descending), so equal keys share a
-    partition and partitions follow the sort order. Each row's rank is its rank within
+    Rows are range-partitioned on (group, value descending) and that cut is written
+    once, so equal keys share a partition and partitions follow the sort order. Each row's rank is its rank within
     its own partition plus the number of rows of its group in earlier partitions; those
     per-partition counts form a table of at most (partitions + groups) rows.
     """
-    ordered = df.repartitionByRange(F.col(group), F.col(value).desc()) \
-        .withColumn("_pid", F.spark_partition_id())
+    ordered = _range_cut(df, F.col(group), F.col(value).desc())
     local = ordered.withColumn(
         "_local", F.rank().over(Window.partitionBy("_pid", group).orderBy(F.col(value).desc())))
     per_part = ordered.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_n"))
@@ -106,3 +121,38 @@ def running_totals(df: DataFrame, key: str, day: str, seq: str, value: str,
             .withColumn("running_total",
                         F.when(F.col("_pc") + F.col("_cnt") > 0, total))
             .drop("_blk", "_pos", "_sum", "_cnt", "_pn", "_ps", "_pc"))
+
+
+def positions_within(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Add ``_pos``, each row's 1-based position within its ``group`` in ascending
+    ``value`` order (ties in an arbitrary but fixed order), and ``_n``, the group's size.
+
+    As in ``rank_desc_within``, rows are range-partitioned on (group, value), numbered
+    within their partition, and shifted by the rows of the same group in earlier
+    partitions, so no group has to fit in one task.
+    """
+    ordered = _range_cut(df, F.col(group), F.col(value))
+    local = ordered.withColumn(
+        "_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(value)))
+    per_part = ordered.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(group).orderBy("_pid")
+    offsets = per_part.select(
+        "_pid", group,
+        F.coalesce(F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding,
+                                       Window.unboundedFollowing)).alias("_n"))
+    return (local.join(F.broadcast(offsets), ["_pid", group], "left")
+            .withColumn("_pos", F.col("_before") + F.col("_local"))
+            .drop("_pid", "_local", "_before"))
+
+
+def exact_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
+    """The exact median of ``value`` per ``group`` (mean of the two middle values for an
+    even count), from distributed positions: one row per group, memory per task bounded
+    by its partition, not by the group or its distinct values."""
+    p = positions_within(df.select(group, value).where(F.col(value).isNotNull()), group, value)
+    lo = F.floor((F.col("_n") + 1) / 2)
+    hi = F.ceil((F.col("_n") + 1) / 2)
+    mid = p.where((F.col("_pos") == lo) | (F.col("_pos") == hi))
+    return mid.groupBy(group).agg(F.avg(value).alias(out))

@@ -151,14 +151,14 @@ def top_products_per_category(spark: SparkSession, base: str, k: int = 5) -> Dat
 
 def amount_outliers(spark: SparkSession, base: str, k: float = 5.0) -> DataFrame:
     """Transactions far from their category's median by more than ``k`` median absolute
-    deviations. Exact medians keep a value-to-count map per category, so their memory
-    follows the distinct amounts, not the rows."""
+    deviations. Both medians are exact order statistics computed from distributed
+    positions, so a category holding most of the rows is never gathered in one task."""
     t = transactions_curated(spark, base).where(
         F.col("category").isNotNull() & F.col("amount").isNotNull())
-    med = t.groupBy("category").agg(F.median("amount").alias("median_amount"))
+    med = skew.exact_median(t, "category", "amount", "median_amount")
     dev = t.join(med, "category").withColumn(
         "_dev", F.abs(F.col("amount") - F.col("median_amount")))
-    mad = dev.groupBy("category").agg(F.median("_dev").alias("mad"))
+    mad = skew.exact_median(dev, "category", "_dev", "mad")
     j = dev.join(mad, "category")
     return (j.where((F.col("mad") > 0) & (F.col("_dev") > F.lit(k) * F.col("mad")))
             .select("txnno", "category", "amount", "median_amount", "mad",
@@ -243,10 +243,11 @@ def customers_without_purchases(spark: SparkSession, base: str) -> DataFrame:
 
 
 def orphan_transactions(spark: SparkSession, base: str) -> DataFrame:
-    t = transactions_curated(spark, base)
-    ids = current_customers(spark, base).select(F.col("id").alias("custno"))
-    known = t.join(ids, "custno", "left_semi").select("txnno")
-    return (t.join(known, "txnno", "left_anti")
+    """Curated transactions whose custno is null or names no current customer. The
+    lookup goes through the skew-aware join, so the house account's rows are matched
+    against a broadcast of its one customer row instead of piling into one task."""
+    j = _with_customers(spark, base, [])
+    return (j.where(F.col("_cid").isNull())
             .select("txnno", "custno", "amount", "batch_dt",
                     F.when(F.col("custno").isNull(), F.lit("missing"))
                     .otherwise(F.lit("unknown")).alias("reason")))

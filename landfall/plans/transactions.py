@@ -78,20 +78,20 @@ def txnno_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Transaction numbers that arrive with differing contents."""
     t = transaction_text_parse(spark, base).where(F.col("txnno").isNotNull())
     # Distinct (txnno, content) pairs first: a grouping on the content columns, with
-    # partial aggregation, so re-sent copies collapse before any shuffle.
+    # partial aggregation, so re-sent copies collapse before any shuffle. A count per
+    # txnno over those few rows keeps only the conflicting numbers, and only their rows
+    # reach the final aggregation that gathers the amounts; the feed is read once.
     per_content = t.groupBy("txnno", *CONTENT).agg(
         F.count(F.lit(1)).alias("_n"), F.min("landed_at").alias("_first"),
         F.max("landed_at").alias("_last"))
-    g = per_content.groupBy("txnno").agg(
-        F.count(F.lit(1)).alias("versions"), F.sum("_n").alias("lines"),
-        F.min("_first").alias("first_landed"), F.max("_last").alias("last_landed"))
-    conflicts = g.where(F.col("versions") >= 2)
-    # Amounts are gathered only for the conflicting numbers, a few rows each.
-    amounts = per_content.join(conflicts.select("txnno"), "txnno", "left_semi") \
-        .groupBy("txnno").agg(F.array_sort(F.collect_set("amount")).alias("amounts"))
-    return conflicts.join(amounts, "txnno").select(
-        "txnno", "versions", F.col("lines").cast("bigint").alias("lines"), "first_landed",
-        "last_landed", "amounts")
+    counted = per_content.withColumn(
+        "versions", F.count(F.lit(1)).over(Window.partitionBy("txnno")))
+    conflicts = counted.where(F.col("versions") >= 2)
+    return conflicts.groupBy("txnno").agg(
+        F.first("versions").cast("bigint").alias("versions"),
+        F.sum("_n").cast("bigint").alias("lines"),
+        F.min("_first").alias("first_landed"), F.max("_last").alias("last_landed"),
+        F.array_sort(F.collect_set("amount")).alias("amounts"))
 
 
 def txndate_format_profile(spark: SparkSession, base: str) -> DataFrame:
