@@ -84,10 +84,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
     exist; its parent folder is created when missing."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
-    if fs.rename(s, d):
-        return
+    # Create the parent first: some file systems fall back to copy-and-delete (neither
+    # atomic nor keeping the file's time) when the parent of the target is missing.
     parent = d.getParent()
-    if parent is None or fs.exists(parent) or not fs.mkdirs(parent) or not fs.rename(s, d):
+    if parent is not None and not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.rename(s, d):
         raise OSError(f"could not rename {src} to {dst}")
 
 
