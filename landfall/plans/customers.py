@@ -332,6 +332,33 @@ def customer_duplicate_clusters(spark: SparkSession, base: str) -> DataFrame:
     return duplicate_clusters(current_customers(spark, base))
 
 
+# ------------------------------------------------------------------------- age drift
+
+def customer_age_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Delivered records whose age is implausible against the customer's previous
+    version: lower than before, or more than one year higher.
+
+    Versions are ranked as for the current-customer snapshot (the customer table first,
+    then deliveries by delivered_at and line_id); only consecutive versions with both
+    ages known are compared. A customer holds one version per delivery, so the window
+    per id stays small.
+    """
+    v = _ranked_versions(master_versions(feeds.cust_master(spark, base)),
+                         delivered_versions(feeds.cust_feed(spark, base)))
+    w = Window.partitionBy("id").orderBy(F.col("delivered_at").asc_nulls_first(),
+                                         F.col("line_id").asc_nulls_first())
+    d = v.withColumn("prev_age", F.lag("custage").over(w)) \
+        .withColumn("prev_source", F.coalesce(F.lag("file_name").over(w), F.lit("master")))
+    step = (F.col("custage") - F.col("prev_age")).cast("int")
+    out = d.where(F.col("file_name").isNotNull() & F.col("custage").isNotNull()
+                  & F.col("prev_age").isNotNull() & ((step < 0) | (step > 1)))
+    return out.select("id", "file_name", "line_id", "delivered_at", "prev_source",
+                      F.col("prev_age").cast("smallint").alias("prev_age"),
+                      F.col("custage").alias("new_age"), step.alias("age_step"),
+                      F.when(step < 0, F.lit("decrease")).otherwise(F.lit("jump"))
+                      .alias("kind"))
+
+
 # ---------------------------------------------------------------------------- preview
 
 def preview_rows(spark: SparkSession, base: str, n: int = 10) -> DataFrame:

@@ -608,6 +608,18 @@ COLUMN_NULL_PROFILE_SQL = "WITH " + TYPED_TRANSACTIONS_CTE + ", " + TYPED_CUSTOM
                              [("id", False), ("custfname", True), ("custlname", True),
                               ("custage", False), ("custprofession", True)])
 
+
+CUSTOMER_AGE_DRIFT_SQL = "WITH " + SNAPSHOT_CTE + ", " + _VERSIONS + """
+, l AS (SELECT *, lag(custage) OVER w AS prev_age,
+               COALESCE(lag(file_name) OVER w, 'master') AS prev_source
+        FROM versions WINDOW w AS (PARTITION BY id ORDER BY delivered_at NULLS FIRST,
+                                   line_id NULLS FIRST))
+SELECT id, file_name, line_id, delivered_at, prev_source, prev_age, custage AS new_age,
+       CAST(custage - prev_age AS INTEGER) AS age_step,
+       CASE WHEN custage < prev_age THEN 'decrease' ELSE 'jump' END AS kind
+FROM l WHERE file_name IS NOT NULL AND custage IS NOT NULL AND prev_age IS NOT NULL
+  AND (custage < prev_age OR custage - prev_age > 1)"""
+
 APPROX_REFERENCE = {
     "approx_distinct_customers_daily": "WITH " + CURATED_CTE + """
 SELECT txn_date, count(*) AS txns, count(DISTINCT custno)::DOUBLE AS est_customers
@@ -676,6 +688,7 @@ _NAMED = {
     "txnno_conflicts": TXNNO_CONFLICTS_SQL,
     "value_variants_report": VALUE_VARIANTS_REPORT_SQL,
     "column_null_profile": COLUMN_NULL_PROFILE_SQL,
+    "customer_age_drift": CUSTOMER_AGE_DRIFT_SQL,
 }
 
 

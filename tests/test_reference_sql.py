@@ -72,6 +72,7 @@ JOBS = {
     "txnno_conflicts": transactions.txnno_conflicts,
     "value_variants_report": transactions.value_variants_report,
     "column_null_profile": monitoring.column_null_profile,
+    "customer_age_drift": customers.customer_age_drift,
 }
 
 SQL = reference_sql.all_queries()
