@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall import schemas
 
@@ -29,6 +30,8 @@ from landfall import schemas
 CSV_FIELD_PATTERN = r',("[^"]*"[^,]*|[^,]*)'
 # An integer as a typed CSV read accepts it: optional sign, digits, nothing else.
 PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+# A decimal number as a typed CSV read accepts it, without surrounding spaces.
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An integer cell of a delimited text table: its integer part is kept.
 TEXT_INTEGER = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
 # A decimal number cell, surrounding spaces allowed.
@@ -53,9 +56,13 @@ def is_blank_record(line: Column | str) -> Column:
     return strip_one_cr(line) == ""
 
 
-def csv_fields(record: Column | str) -> Column:
+def csv_fields(record: Column | str, sep: str = ",") -> Column:
     """Quote-aware fields of a CSV record, quotes still attached."""
-    return F.regexp_extract_all(F.concat(F.lit(","), col(record)), F.lit(CSV_FIELD_PATTERN), 1)
+    if len(sep) != 1 or sep == '"':
+        raise ValueError("the separator must be one character other than a double quote")
+    pattern = CSV_FIELD_PATTERN if sep == "," else \
+        CSV_FIELD_PATTERN.replace(",", "\\x{%x}" % ord(sep))
+    return F.regexp_extract_all(F.concat(F.lit(sep), col(record)), F.lit(pattern), 1)
 
 
 def unquote_or_null(field: Column) -> Column:
@@ -69,37 +76,64 @@ def _valid_integer(field: Column, sql_type: str) -> Column:
     return field.isNull() | (field.rlike(PLAIN_INTEGER) & field.try_cast(sql_type).isNotNull())
 
 
-def decode_customer_lines(df: DataFrame, line: str = "line",
-                          keep: list[str] | None = None) -> DataFrame:
-    """Decode customer lines in staged projections: the record is split once, its
-    fields unquoted once, and the checks and types read those columns.
+def _plain_number_check(field: Column, dtype: T.DataType) -> Column | None:
+    """The well-formedness test of one typed CSV field, or None for strings."""
+    if isinstance(dtype, T.StringType):
+        return None
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return _valid_integer(field, dtype.simpleString())
+    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+        return field.isNull() | (field.rlike(PLAIN_DECIMAL)
+                                 & field.try_cast(dtype.simpleString()).isNotNull())
+    return field.isNull() | field.try_cast(dtype.simpleString()).isNotNull()
+
+
+def decode_csv_lines(df: DataFrame, line: str, schema: T.StructType,
+                     keep: list[str] | None = None, sep: str = ",",
+                     reasons: dict[str, str] | None = None) -> DataFrame:
+    """Decode headerless CSV lines into ``schema`` by position, in staged projections:
+    each record is split once, its fields unquoted once, and the checks and types read
+    those columns.
 
     Adds ``blank`` (empty line, neither kept nor rejected), ``field_count``, ``reason``
-    (null when well formed, else ``field_count``, ``bad_id`` or ``bad_age``) and the
-    five typed customer columns, set only for well-formed records.
+    (null when well formed; else ``field_count`` for a wrong number of fields, or the
+    label of the first numeric field that does not parse within its type, by default
+    ``bad_<name>``) and the typed columns, set only for well-formed records.
     """
     keep = [c for c in (df.columns if keep is None else keep) if c != "_rec"]
+    reasons = reasons or {}
+    n = len(schema.fields)
     s1 = df.select(*keep, strip_one_cr(line).alias("_rec"))
     s2 = s1.select(*keep, (F.col("_rec") == "").alias("blank"),
-                   csv_fields("_rec").alias("_raw"))
+                   csv_fields("_rec", sep).alias("_raw"))
     s3 = s2.select(*keep, "blank", F.size("_raw").cast("int").alias("field_count"),
                    F.transform("_raw", unquote_or_null).alias("_v"))
     s4 = s3.select(*keep, "blank", "field_count",
-                   *[F.get(F.col("_v"), i).alias(f"_f{i}") for i in range(5)])
-    reason = (F.when(F.col("field_count") != 5, F.lit("field_count"))
-              .when(~_valid_integer(F.col("_f0"), "int"), F.lit("bad_id"))
-              .when(~_valid_integer(F.col("_f3"), "smallint"), F.lit("bad_age")))
+                   *[F.get(F.col("_v"), i).alias(f"_f{i}") for i in range(n)])
+    reason = F.when(F.col("field_count") != n, F.lit("field_count"))
+    for i, fld in enumerate(schema.fields):
+        check = _plain_number_check(F.col(f"_f{i}"), fld.dataType)
+        if check is not None:
+            reason = reason.when(~check, F.lit(reasons.get(fld.name, f"bad_{fld.name}")))
     s5 = s4.select(*keep, "blank", "field_count",
                    F.when(~F.col("blank"), reason).alias("reason"),
-                   *[f"_f{i}" for i in range(5)])
+                   *[f"_f{i}" for i in range(n)])
     ok = ~F.col("blank") & F.col("reason").isNull()
-    return s5.select(
-        *keep, "blank", "field_count", "reason",
-        F.when(ok, F.col("_f0").try_cast("int")).alias("id"),
-        F.when(ok, F.col("_f1")).alias("custfname"),
-        F.when(ok, F.col("_f2")).alias("custlname"),
-        F.when(ok, F.col("_f3").try_cast("smallint")).alias("custage"),
-        F.when(ok, F.col("_f4")).alias("custprofession"))
+    typed = []
+    for i, fld in enumerate(schema.fields):
+        v = F.col(f"_f{i}")
+        if not isinstance(fld.dataType, T.StringType):
+            v = v.try_cast(fld.dataType.simpleString())
+        typed.append(F.when(ok, v).alias(fld.name))
+    return s5.select(*keep, "blank", "field_count", "reason", *typed)
+
+
+def decode_customer_lines(df: DataFrame, line: str = "line",
+                          keep: list[str] | None = None) -> DataFrame:
+    """Customer lines decoded into the declared customer record (see
+    ``decode_csv_lines``); a bad age is reported as ``bad_age``."""
+    return decode_csv_lines(df, line, schemas.CUSTOMER, keep,
+                            reasons={"id": "bad_id", "custage": "bad_age"})
 
 
 def emit_where(df: DataFrame, cond: Column, keep: list[str], fields: list[str]) -> DataFrame:
@@ -120,11 +154,13 @@ def raw_customer_fields(line: Column | str) -> list[Column]:
     return [F.get(values, i).alias(f"_c{i}") for i in range(5)]
 
 
-def split_raw_customers(df: DataFrame, line: str, keep: list[str]) -> DataFrame:
-    """Non-blank lines split untyped into ``_c0`` ... ``_c4``, the split done once."""
+def split_raw_customers(df: DataFrame, line: str, keep: list[str], width: int = 5,
+                        sep: str = ",") -> DataFrame:
+    """Non-blank lines split untyped into ``_c0`` ... ``_c<width-1>``, the split done
+    once; missing fields are null and fields past the width are dropped."""
     s1 = df.select(*keep, strip_one_cr(line).alias("_rec")).where(F.col("_rec") != "")
-    s2 = s1.select(*keep, F.transform(csv_fields("_rec"), unquote_or_null).alias("_v"))
-    return s2.select(*keep, *[F.get(F.col("_v"), i).alias(f"_c{i}") for i in range(5)])
+    s2 = s1.select(*keep, F.transform(csv_fields("_rec", sep), unquote_or_null).alias("_v"))
+    return s2.select(*keep, *[F.get(F.col("_v"), i).alias(f"_c{i}") for i in range(width)])
 
 
 def _text_cell(parts: Column, i: int) -> Column:
@@ -140,30 +176,49 @@ def text_decimal(cell: Column) -> Column:
     return F.when(cell.rlike(TEXT_DECIMAL), F.trim(cell)).try_cast("double")
 
 
-def decode_transactions(df: DataFrame, line: str = "line", keep: list[str] | None = None,
-                        sep: str = ",") -> DataFrame:
-    """Add the nine typed transaction columns, decoded by delimited-text-table rules,
-    in staged projections so each line is split once.
+def decode_text_table(df: DataFrame, line: str, schema: T.StructType,
+                      keep: list[str] | None = None, sep: str = ",") -> DataFrame:
+    """Add the columns of ``schema`` decoded from delimited text lines by text-table
+    rules, in staged projections so each line is split once: split on every ``sep``,
+    ``\\N`` is null, integers keep the integer part of a plain number, decimals allow
+    surrounding spaces, a cell that does not parse is null, strings stay verbatim.
 
-    An empty line splits into one empty field, which no typed column accepts and the
-    string columns never reach, so it gives nine nulls.
+    An empty line splits into one empty field, which no typed column accepts, so with a
+    typed first column it gives a row of nulls.
     """
     keep = [c for c in df.columns if c != line] if keep is None else list(keep)
-    s1 = df.select(*keep, F.split(F.col(line), sep, -1).alias("_p"))
-    s2 = s1.select(*keep, *[_text_cell(F.col("_p"), i).alias(f"_t{i}") for i in range(9)])
+    n = len(schema.fields)
+    s1 = df.select(*keep, F.split(F.col(line), _split_pattern(sep), -1).alias("_p"))
+    s2 = s1.select(*keep, *[_text_cell(F.col("_p"), i).alias(f"_t{i}") for i in range(n)])
     typed = []
-    for i, field in enumerate(schemas.TRANSACTION.fields):
+    for i, fld in enumerate(schema.fields):
         v = F.col(f"_t{i}")
-        if field.name in ("txnno", "custno"):
-            v = text_integer(v)
-        elif field.name == "amount":
-            v = text_decimal(v)
+        t = fld.dataType
+        if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+            v = F.nullif(F.regexp_extract(v, TEXT_INTEGER, 1), F.lit("")).try_cast(
+                t.simpleString())
+        elif isinstance(t, (T.FloatType, T.DoubleType, T.DecimalType)):
+            v = F.when(v.rlike(TEXT_DECIMAL), F.trim(v)).try_cast(t.simpleString())
+        elif not isinstance(t, T.StringType):
+            v = v.try_cast(t.simpleString())
         elif i == 0:
             v = F.nullif(v, F.lit(""))
-        typed.append(v.cast(field.dataType).alias(field.name))
+        typed.append(v.cast(t).alias(fld.name))
     return s2.select(*keep, *typed)
 
 
+def _split_pattern(sep: str) -> str:
+    if len(sep) != 1:
+        raise ValueError("the separator must be one character")
+    return sep if sep.isalnum() or sep in ",; \t" else "\\Q" + sep + "\\E"
+
+
+def decode_transactions(df: DataFrame, line: str = "line", keep: list[str] | None = None,
+                        sep: str = ",") -> DataFrame:
+    """Add the nine typed transaction columns (see ``decode_text_table``)."""
+    return decode_text_table(df, line, schemas.TRANSACTION, keep, sep)
+
+
 def normalized(c: Column | str) -> Column:
     """Trim spaces, tabs and carriage returns from both ends; empty becomes null."""
     v = F.call_function("btrim", col(c), F.lit(TRIMMED))

@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall import schemas, workspace
 from landfall.functions import records, stamps
@@ -22,17 +23,30 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def csv_scan_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless CSV read untyped as ``_c0`` ... ``_c4`` strings: blank lines are
-    skipped, short records padded with null, long ones cut, nothing else dropped."""
+def csv_scan_raw(spark: SparkSession, path: str, sep: str = ",", width: int = 5) -> DataFrame:
+    """Headerless CSV read untyped as ``_c0`` ... strings: blank lines are skipped,
+    short records padded with null, long ones cut, nothing else dropped."""
     lines = text_lines(spark, path)
-    return records.split_raw_customers(lines, "value", [])
+    return records.split_raw_customers(lines, "value", [], width, sep)
 
 
-def csv_scan_typed(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless customer CSV typed into the declared record; malformed records are
-    dropped (wrong field count, unparsable or out-of-range numbers)."""
-    return typed_customers(text_lines(spark, path), line="value", keep=[])
+def csv_scan_typed(spark: SparkSession, path: str,
+                   schema: T.StructType = schemas.CUSTOMER, sep: str = ",") -> DataFrame:
+    """Headerless CSV typed into ``schema`` by position; malformed records are dropped
+    (wrong field count, unparsable or out-of-range numbers)."""
+    lines = text_lines(spark, path)
+    if schema == schemas.CUSTOMER and sep == ",":
+        return typed_customers(lines, line="value", keep=[])
+    return typed_records(lines, schema, line="value", keep=[], sep=sep)
+
+
+def typed_records(lines: DataFrame, schema: T.StructType, line: str = "line",
+                  keep: list[str] | None = None, sep: str = ",") -> DataFrame:
+    """Well-formed CSV records of a frame of lines, typed into ``schema``."""
+    keep = [c for c in (lines.columns if keep is None else keep) if c != line]
+    decoded = records.decode_csv_lines(lines, line, schema, keep, sep)
+    return records.emit_where(decoded, ~F.col("blank") & F.col("reason").isNull(), keep,
+                              schema.fieldNames())
 
 
 def typed_customers(lines: DataFrame, line: str = "line", keep: list[str] | None = None,
@@ -46,10 +60,12 @@ def typed_customers(lines: DataFrame, line: str = "line", keep: list[str] | None
                               schemas.CUSTOMER_FIELDS)
 
 
-def text_table_scan(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """A delimited text table read by its own rules: no quoting, ``\\N`` is null, a bad
-    cell is null, and every line, blank ones included, gives a row."""
-    return records.decode_transactions(text_lines(spark, path), "value", [], sep)
+def text_table_scan(spark: SparkSession, path: str,
+                    schema: T.StructType = schemas.TRANSACTION, sep: str = ",") -> DataFrame:
+    """A delimited text table read by its own rules into ``schema``: no quoting,
+    ``\\N`` is null, a bad cell is null, and every line, blank ones included, gives a
+    row."""
+    return records.decode_text_table(text_lines(spark, path), "value", schema, [], sep)
 
 
 def table_scan(spark: SparkSession, name: str) -> DataFrame:

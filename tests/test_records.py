@@ -151,3 +151,20 @@ def test_filters_do_not_duplicate_the_customer_decode(spark):
         F.col("id").isNotNull())
     plan = c._jdf.queryExecution().executedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_schema_driven_decoders_with_other_separators(spark):
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("name", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    # Made-up pipe-separated records: good, bad number, wrong width, quoted separator.
+    lines = _lines(spark, ['1|a|2.5', '2|b|x', '3|c', '4|"d|e"|1e2', ''])
+    d = records.decode_csv_lines(lines, "line", schema, ["line_id"], sep="|")
+    got = {r["line_id"]: (r["reason"], r["k"], r["name"], r["score"]) for r in d.collect()}
+    assert got[0] == (None, 1, "a", 2.5)
+    assert got[1][0] == "bad_score" and got[2][0] == "field_count"
+    assert got[3] == (None, 4, "d|e", 100.0)
+    t = records.decode_text_table(_lines(spark, ['7.9|x| 3.5 ', '\\N|y|n/a']), "line", schema,
+                                  ["line_id"], sep="|")
+    rows = {r["line_id"]: (r["k"], r["name"], r["score"]) for r in t.collect()}
+    assert rows == {0: (7, "x", 3.5), 1: (None, "y", None)}
