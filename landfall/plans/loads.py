@@ -94,8 +94,7 @@ def compact_batches(spark: SparkSession, staging: str, keep_root: str, n: int =
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    batches = [b for b in workspace.list_names(spark, staging)
-               if not b.startswith(("_", ".")) and workspace.is_dir(spark, f"{staging}/{b}")]
+    batches = [b for b in workspace.list_dirs(spark, staging) if not b.startswith(("_", "."))]
     if not batches:
         return []
     lines = (spark.read.option("lineSep", "\n").text(f"{staging.rstrip('/')}/*")

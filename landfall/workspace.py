@@ -68,6 +68,14 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def list_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders directly under a folder, from one listing call."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory())
+
+
 def data_files(spark: SparkSession, path: str) -> list[str]:
     """Names of the data parts in a written folder, ignoring markers and checksums."""
     return [n for n in list_names(spark, path)
