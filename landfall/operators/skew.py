@@ -123,17 +123,20 @@ def running_totals(df: DataFrame, key: str, day: str, seq: str, value: str,
             .drop("_blk", "_pos", "_sum", "_cnt", "_pn", "_ps", "_pc"))
 
 
-def positions_within(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Add ``_pos``, each row's 1-based position within its ``group`` in ascending
-    ``value`` order (ties in an arbitrary but fixed order), and ``_n``, the group's size.
+def positions_within(df: DataFrame, group: str, value: str | Column,
+                     *more: Column) -> DataFrame:
+    """Add ``_pos``, each row's 1-based position within its ``group`` in the order of
+    ``value`` (ascending for a column name) and then ``more`` (ties in an arbitrary but
+    fixed order), and ``_n``, the group's size.
 
-    As in ``rank_desc_within``, rows are range-partitioned on (group, value), numbered
+    As in ``rank_desc_within``, rows are range-partitioned on (group, order), numbered
     within their partition, and shifted by the rows of the same group in earlier
     partitions, so no group has to fit in one task.
     """
-    ordered = _range_cut(df, F.col(group), F.col(value))
+    order = [F.col(value) if isinstance(value, str) else value, *more]
+    ordered = _range_cut(df, F.col(group), *order)
     local = ordered.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(value)))
+        "_local", F.row_number().over(Window.partitionBy("_pid", group).orderBy(*order)))
     per_part = ordered.groupBy("_pid", group).agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(group).orderBy("_pid")
     offsets = per_part.select(

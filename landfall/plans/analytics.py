@@ -142,11 +142,13 @@ def top_products_per_category(spark: SparkSession, base: str, k: int = 5) -> Dat
         F.col("category").isNotNull() & F.col("product").isNotNull())
     g = t.groupBy("category", "product").agg(
         F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("total_amount"))
-    w = Window.partitionBy("category").orderBy(
-        F.col("txns").desc(), F.col("total_amount").desc_nulls_last(), F.col("product").asc())
-    return (g.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= k)
-            .select("category", "rank", "product", "txns", "total_amount"))
+    # Positions come from a range cut with per-partition offsets, so a category with
+    # very many products is ranked by several tasks; product names break every tie.
+    p = skew.positions_within(g, "category", F.col("txns").desc(),
+                              F.col("total_amount").desc_nulls_last(), F.col("product").asc())
+    return (p.where(F.col("_pos") <= k)
+            .select("category", F.col("_pos").cast("int").alias("rank"), "product", "txns",
+                    "total_amount"))
 
 
 def amount_outliers(spark: SparkSession, base: str, k: float = 5.0) -> DataFrame:
