@@ -15,11 +15,11 @@ from landfall import schemas, workspace
 from landfall.functions import records
 from landfall.plans import customers as cust_plans
 
-TXN_FEED_SCHEMA = "line_id bigint, batch_dt string, landed_at timestamp, line string"
-CUST_FEED_SCHEMA = ("line_id bigint, file_name string, line_no int, delivered_at timestamp, "
-                    "line string")
+TXN_FEED_SCHEMA = "line_id bigint, batch_dt string, landed_at timestamp_ntz, line string"
+CUST_FEED_SCHEMA = ("line_id bigint, file_name string, line_no int, "
+                    "delivered_at timestamp_ntz, line string")
 LANDING_SCHEMA = ("object_id bigint, area string, path string, name string, is_dir boolean, "
-                  "size_bytes bigint, modified_at timestamp")
+                  "size_bytes bigint, modified_at timestamp_ntz")
 
 
 def file_stream(spark: SparkSession, source: str, schema: str, files_per_trigger: int = 1
@@ -174,50 +174,86 @@ def read_arrivals(spark: SparkSession, out: str) -> DataFrame:
 
 MERGE_STATE = ["id", "custfname", "custlname", "custprofession", "custage",
                "delivered_at", "line_id"]
+NULL_BUCKET = -1
+
+
+def _bucket(buckets: int):
+    return F.when(F.col("id").isNull(), F.lit(NULL_BUCKET)).otherwise(
+        F.pmod(F.xxhash64("id"), F.lit(buckets))).cast("int").alias("_b")
+
+
+def _write_buckets(df: DataFrame, folder: str) -> None:
+    df.repartition("_b").write.mode("overwrite").partitionBy("_b").parquet(folder)
+
+
+def _manifest(spark: SparkSession, out: str, batch_id: int) -> dict[int, str]:
+    rows = spark.read.parquet(f"{out}/manifest/batch_id={batch_id}").collect()
+    return {r["bucket"]: r["path"] for r in rows}
+
+
+def _commit(spark: SparkSession, out: str, batch_id: int, manifest: dict[int, str]) -> None:
+    rows = sorted(manifest.items())
+    spark.createDataFrame(rows, "bucket int, path string").coalesce(1).write.mode(
+        "overwrite").parquet(f"{out}/manifest/batch_id={batch_id}")
+    if not workspace.exists(spark, f"{out}/committed/{batch_id}"):
+        workspace.touch(spark, f"{out}/committed/{batch_id}")
+
+
+def _last_committed(spark: SparkSession, out: str, before: int | None = None) -> int:
+    ids = [int(n) for n in workspace.list_names(spark, f"{out}/committed")]
+    return max(i for i in ids if before is None or i < before)
 
 
 def customer_merge_stream(spark: SparkSession, source: str, master: DataFrame, out: str,
-                          checkpoint: str) -> None:
+                          checkpoint: str, buckets: int = 64) -> None:
     """Merge landed customer lines into the customer table micro-batch by micro-batch.
 
-    Version ``b`` of the table is built from the last committed version and batch
-    ``b``'s valid records (later delivered_at, then line_id, winning) and written under
-    its own folder, then marked committed; replaying batch ``b`` rebuilds the same
-    version. Malformed lines of each batch go to a quarantine folder of that batch."""
-    base_path = f"{out}/versions/v=-1"
-    if not workspace.exists(spark, f"{base_path}/_SUCCESS"):
+    The table is kept in ``buckets`` hash buckets of id. A micro-batch rewrites only the
+    buckets its valid records touch: each touched bucket is merged from its last
+    committed version and the batch's records (later delivered_at, then line_id,
+    winning; rows from the customer table rank below every delivery) and written under
+    the batch's own folder. A small manifest (bucket -> folder) is then committed for
+    the batch id, so a replayed batch rebuilds the same folders and manifest, and
+    readers only ever see committed manifests. Malformed lines of each batch go to a
+    quarantine folder of that batch."""
+    if not workspace.exists(spark, f"{out}/committed/-1"):
         start = cust_plans.master_versions(master).unionByName(
             master.where(F.col("id").isNull()).select(
                 F.col("id").cast("int").alias("id"), *cust_plans.VALUES))
         m = start.select(*schemas.CUSTOMER_TABLE_ORDER,
-                         F.lit(None).cast("timestamp").alias("delivered_at"),
-                         F.lit(None).cast("long").alias("line_id"))
-        m.write.mode("overwrite").parquet(base_path)
-        workspace.touch(spark, f"{out}/committed/-1")
+                         F.lit(None).cast("timestamp_ntz").alias("delivered_at"),
+                         F.lit(None).cast("long").alias("line_id"), _bucket(buckets))
+        folder = f"{out}/versions/v=-1"
+        _write_buckets(m, folder)
+        present = [int(n.split("=", 1)[1]) for n in workspace.list_dirs(spark, folder)
+                   if n.startswith("_b=")]
+        _commit(spark, out, -1, {b: f"{folder}/_b={b}" for b in present})
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        committed = [int(n) for n in workspace.list_names(spark, f"{out}/committed")]
-        prev = max(c for c in committed if c < batch_id)
-        table = spark.read.parquet(f"{out}/versions/v={prev}")
+        prev = _manifest(spark, out, _last_committed(spark, out, batch_id))
         feed = batch.where(F.col("file_name").rlike(cust_plans.DELIVERY_NAME))
         cust_plans.quarantine_lines(batch).write.mode("overwrite").parquet(
             f"{out}/quarantine/batch_id={batch_id}")
         recs = cust_plans.typed_delivery_records(feed).where(F.col("id").isNotNull())
-        incoming = recs.select(*schemas.CUSTOMER_TABLE_ORDER, "delivered_at", "line_id")
-        keyed = table.where(F.col("id").isNotNull())
-        nulls = table.where(F.col("id").isNull())
-        u = keyed.select(*MERGE_STATE).unionByName(incoming.select(*MERGE_STATE))
-        # Rows already in the table rank by their own delivery; master rows (no delivery)
-        # rank below every delivered record.
-        latest = u.groupBy("id").agg(F.max(F.struct(
-            F.coalesce(F.col("delivered_at").isNotNull(), F.lit(False)).alias("_d"),
-            "delivered_at", "line_id", "custfname", "custlname", "custprofession",
-            "custage")).alias("w"))
-        merged = latest.select("id", *[F.col(f"w.{c}").alias(c) for c in MERGE_STATE[1:]])
-        merged.unionByName(nulls.select(*MERGE_STATE)).write.mode("overwrite").parquet(
-            f"{out}/versions/v={batch_id}")
-        if not workspace.exists(spark, f"{out}/committed/{batch_id}"):
-            workspace.touch(spark, f"{out}/committed/{batch_id}")
+        folder = f"{out}/versions/v={batch_id}"
+        staged = f"{out}/incoming/batch_id={batch_id}"
+        recs.select(*MERGE_STATE, _bucket(buckets)).write.mode("overwrite").parquet(staged)
+        incoming = spark.read.parquet(staged)
+        touched = sorted(r[0] for r in incoming.select("_b").distinct().collect())
+        if touched:
+            old_paths = [prev[b] for b in touched if b in prev]
+            old = (spark.read.schema(incoming.drop("_b").schema).parquet(*old_paths)
+                   if old_paths else spark.createDataFrame([], incoming.drop("_b").schema))
+            u = old.select(*MERGE_STATE).unionByName(incoming.select(*MERGE_STATE))
+            latest = u.groupBy("id").agg(F.max(F.struct(
+                F.coalesce(F.col("delivered_at").isNotNull(), F.lit(False)).alias("_d"),
+                "delivered_at", "line_id", "custfname", "custlname", "custprofession",
+                "custage")).alias("w"))
+            merged = latest.select("id", *[F.col(f"w.{c}").alias(c) for c in MERGE_STATE[1:]])
+            _write_buckets(merged.select(*MERGE_STATE, _bucket(buckets)), folder)
+        manifest = dict(prev)
+        manifest.update({b: f"{folder}/_b={b}" for b in touched})
+        _commit(spark, out, batch_id, manifest)
 
     s = file_stream(spark, source, CUST_FEED_SCHEMA)
     q = (s.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).start())
@@ -225,7 +261,8 @@ def customer_merge_stream(spark: SparkSession, source: str, master: DataFrame, o
 
 
 def read_merged(spark: SparkSession, out: str) -> DataFrame:
-    committed = [int(n) for n in workspace.list_names(spark, f"{out}/committed")]
-    latest = max(committed)
-    return spark.read.parquet(f"{out}/versions/v={latest}").select(*schemas.CUSTOMER_TABLE_ORDER)
-
+    """The customer table as of the last committed micro-batch."""
+    paths = list(_manifest(spark, out, _last_committed(spark, out)).values())
+    schema = ("id int, custfname string, custlname string, custprofession string, "
+              "custage smallint, delivered_at timestamp_ntz, line_id bigint")
+    return spark.read.schema(schema).parquet(*paths).select(*schemas.CUSTOMER_TABLE_ORDER)
