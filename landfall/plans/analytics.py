@@ -319,3 +319,32 @@ def customer_spend_segments(spark: SparkSession, base: str) -> DataFrame:
         "id", "last_date", "recency_days", F.coalesce("frequency", F.lit(0)).cast("bigint")
         .alias("frequency"), "monetary", "r_score", "f_score", "m_score",
         F.coalesce("segment", F.lit("inactive")).alias("segment"))
+
+
+# Jobs of this module that take (spark, base) and return a frame.
+JOB_NAMES = (
+    "amount_outliers",
+    "category_state_rollup",
+    "customer_lifetime_summary",
+    "customer_rank_in_state",
+    "customer_spend_segments",
+    "customer_transaction_enrich",
+    "customers_without_purchases",
+    "daily_kpi_report",
+    "daily_spend_moving_average",
+    "monthly_cohort_retention",
+    "monthly_spendby_pivot",
+    "new_vs_returning_daily",
+    "orphan_transactions",
+    "purchase_gaps",
+    "refunds_by_category",
+    "running_spend_per_customer",
+    "spend_by_age_band",
+    "spend_by_category_daily",
+    "spend_by_customer",
+    "spend_by_profession",
+    "spend_by_state_city",
+    "spend_channel_mix",
+    "top_customers_by_spend",
+    "top_products_per_category",
+)

@@ -71,3 +71,11 @@ def approx_top_products(spark: SparkSession, base: str, share: float = 0.01,
     return (est.crossJoin(F.broadcast(total))
             .where(F.col("est") >= F.lit(share) * F.col("_N"))
             .select("product", F.col("est").cast("bigint").alias("est_txns")))
+
+
+# Jobs of this module that take (spark, base) and return a frame.
+JOB_NAMES = (
+    "approx_amount_quantiles",
+    "approx_distinct_customers_daily",
+    "approx_top_products",
+)

@@ -367,3 +367,20 @@ def preview_rows(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     order = [F.col(c).asc_nulls_last() for c in
              ["id", "custfname", "custlname", "custprofession", "custage"]]
     return basic.preview(t, n, order)
+
+
+# Jobs of this module that take (spark, base) and return a frame.
+JOB_NAMES = (
+    "customer_age_drift",
+    "customer_delivery_diff",
+    "customer_duplicate_clusters",
+    "customer_latest_snapshot",
+    "customer_malformed_quarantine",
+    "customer_raw_split",
+    "customer_scd2_history",
+    "customer_typed_parse",
+    "customer_upsert_merge",
+    "master_extract_reconciliation",
+    "master_key_violations",
+    "preview_rows",
+)

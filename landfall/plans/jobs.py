@@ -66,8 +66,9 @@ def customer_json_export(spark: SparkSession, base: str, run_ts=DEFAULT_RUN_TS,
     the result holds each written object text with its id, re-read from the files."""
     area = RunArea(spark, "json_export")
     cur = customers.current_customers(spark, base).select(*schemas.CUSTOMER_TABLE_ORDER)
-    path = f"{area.out}/cust_output_json_{stamps.run_stamp(run_ts)}"
-    file_sinks.json_write_sharded(cur, path, n, "errorifexists")
+    path = file_sinks.stamped_export(
+        cur, area.out, "cust_output_json_", run_ts, "run",
+        lambda df, p: file_sinks.json_write_sharded(df, p, n, "errorifexists"))
     text = spark.read.option("lineSep", "\n").text(path)
     return text.select(F.get_json_object("value", "$.id").cast("int").alias("id"),
                        F.col("value").alias("json"))
@@ -123,3 +124,16 @@ def transactions_load_resume(spark: SparkSession, base: str) -> DataFrame:
                                 log_table, table, location)
     return pipelines.history_rows(spark, table).join(loaded, "load_dt", "left_semi") \
         .select(*schemas.HISTORY_FIELDS)
+
+
+# Jobs of this module that take (spark, base) and return a frame.
+JOB_NAMES = (
+    "age_partition_inventory",
+    "batch_reconciliation",
+    "customer_json_export",
+    "customers_by_age_range",
+    "history_date_range_read",
+    "history_partition_text",
+    "transactions_history_rebuild",
+    "transactions_load_resume",
+)

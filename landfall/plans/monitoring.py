@@ -196,3 +196,17 @@ def stale_staging_appends(spark: SparkSession, base: str) -> DataFrame:
     j = load.join(ins, "run_id")
     return j.where((F.col("load_status") == "error") & (F.col("insert_status") == "ok")) \
         .select("run_id", "load_dt", "load_logged_at", "insert_logged_at")
+
+
+# Jobs of this module that take (spark, base) and return a frame.
+JOB_NAMES = (
+    "column_null_profile",
+    "dated_file_arrival",
+    "delivery_quality_summary",
+    "delivery_row_counts",
+    "landing_decoys",
+    "late_deliveries",
+    "load_run_summary",
+    "missing_load_dates",
+    "stale_staging_appends",
+)

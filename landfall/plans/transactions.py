@@ -157,3 +157,18 @@ def heavy_customers(spark: SparkSession, base: str, share: float = 0.01) -> Data
     return (g.crossJoin(F.broadcast(total))
             .where(F.col("txns") >= F.lit(share) * F.col("_n"))
             .select("custno", "txns", (F.col("txns") / F.col("_n")).alias("share")))
+
+
+# Jobs of this module that take (spark, base) and return a frame.
+JOB_NAMES = (
+    "batch_landing_lag",
+    "daily_volume_anomalies",
+    "heavy_customers",
+    "late_transactions",
+    "transaction_duplicate_lines",
+    "transaction_text_parse",
+    "transactions_curated",
+    "txndate_format_profile",
+    "txnno_conflicts",
+    "value_variants_report",
+)
