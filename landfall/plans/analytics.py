@@ -61,15 +61,19 @@ def daily_spend_moving_average(spark: SparkSession, base: str) -> DataFrame:
 
 
 def new_vs_returning_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Buying customers per day, split into new (first purchase that day) and
+    returning. Both counts are per-day aggregates of small tables (distinct
+    customer-days, and each customer's first day), joined by day only."""
     t = transactions_curated(spark, base).where(
         F.col("custno").isNotNull() & F.col("txn_date").isNotNull())
     days = t.select("custno", "txn_date").distinct()
-    first = days.groupBy("custno").agg(F.min("txn_date").alias("_first"))
-    j = days.join(first, "custno")
-    return j.groupBy("txn_date").agg(
-        F.count(F.lit(1)).alias("customers"),
-        F.count(F.when(F.col("txn_date") == F.col("_first"), 1)).alias("new_customers")
-    ).withColumn("returning_customers", F.col("customers") - F.col("new_customers"))
+    buying = days.groupBy("txn_date").agg(F.count(F.lit(1)).alias("customers"))
+    first = days.groupBy("custno").agg(F.min("txn_date").alias("txn_date"))
+    new = first.groupBy("txn_date").agg(F.count(F.lit(1)).alias("new_customers"))
+    return (buying.join(new, "txn_date", "left")
+            .select("txn_date", "customers",
+                    F.coalesce("new_customers", F.lit(0)).cast("bigint").alias("new_customers"))
+            .withColumn("returning_customers", F.col("customers") - F.col("new_customers")))
 
 
 # ------------------------------------------------------------------------ monthly
