@@ -82,6 +82,26 @@ def dated_scan_if_exists(spark: SparkSession, base: str, run_date, prefix: str =
     """Read ``<base>/<prefix>MMddyy`` (a file or a folder of parts) if it has arrived;
     otherwise return None without an error."""
     path = dated_path(base, run_date, prefix)
-    if not workspace.exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return csv_scan_typed(spark, path) if typed else csv_scan_raw(spark, path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists: through Hadoop's FileSystem where the session
+    has a JVM gateway, otherwise by resolving a read of it, which fails with
+    PATH_NOT_FOUND for a missing path (for remote sessions)."""
+    try:
+        jvm = spark.sparkContext._jvm
+    except Exception:
+        jvm = None
+    if jvm is not None:
+        return workspace.exists(spark, path)
+    from pyspark.errors import AnalysisException
+    try:
+        text_lines(spark, path)
+        return True
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return False
+        raise
