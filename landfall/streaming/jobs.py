@@ -204,8 +204,11 @@ def _last_committed(spark: SparkSession, out: str, before: int | None = None) ->
     return max(i for i in ids if before is None or i < before)
 
 
+ROWS_PER_BUCKET = 1_000_000
+
+
 def customer_merge_stream(spark: SparkSession, source: str, master: DataFrame, out: str,
-                          checkpoint: str, buckets: int = 64) -> None:
+                          checkpoint: str, buckets: int | None = None) -> None:
     """Merge landed customer lines into the customer table micro-batch by micro-batch.
 
     The table is kept in ``buckets`` hash buckets of id. A micro-batch rewrites only the
@@ -215,7 +218,17 @@ def customer_merge_stream(spark: SparkSession, source: str, master: DataFrame, o
     the batch's own folder. A small manifest (bucket -> folder) is then committed for
     the batch id, so a replayed batch rebuilds the same folders and manifest, and
     readers only ever see committed manifests. Malformed lines of each batch go to a
-    quarantine folder of that batch."""
+    quarantine folder of that batch. Without ``buckets``, the count follows the size of
+    the starting table (about a million rows per bucket, at most 4096), and is kept
+    with the table so a restart uses the same buckets."""
+    if buckets is None:
+        if workspace.exists(spark, f"{out}/buckets"):
+            buckets = int(spark.read.text(f"{out}/buckets").first()[0])
+        else:
+            buckets = max(1, min(4096, -(-master.count() // ROWS_PER_BUCKET)))
+    if not workspace.exists(spark, f"{out}/buckets"):
+        spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.text(
+            f"{out}/buckets")
     if not workspace.exists(spark, f"{out}/committed/-1"):
         start = cust_plans.master_versions(master).unionByName(
             master.where(F.col("id").isNull()).select(
