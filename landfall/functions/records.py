@@ -168,14 +168,6 @@ def _text_cell(parts: Column, i: int) -> Column:
     return F.when(v == TEXT_NULL, F.lit(None).cast("string")).otherwise(v)
 
 
-def text_integer(cell: Column) -> Column:
-    return F.nullif(F.regexp_extract(cell, TEXT_INTEGER, 1), F.lit("")).try_cast("int")
-
-
-def text_decimal(cell: Column) -> Column:
-    return F.when(cell.rlike(TEXT_DECIMAL), F.trim(cell)).try_cast("double")
-
-
 def decode_text_table(df: DataFrame, line: str, schema: T.StructType,
                       keep: list[str] | None = None, sep: str = ",") -> DataFrame:
     """Add the columns of ``schema`` decoded from delimited text lines by text-table

@@ -134,7 +134,3 @@ def read_batches(spark: SparkSession, staging: str) -> DataFrame:
     return (spark.read.option("lineSep", "\n").text(f"{staging.rstrip('/')}/*")
             .select(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
                     .alias("batch_dt"), F.col("value").alias("line")))
-
-
-def history_columns() -> list[str]:
-    return list(schemas.HISTORY_FIELDS)

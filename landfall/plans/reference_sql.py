@@ -620,11 +620,6 @@ SELECT id, file_name, line_id, delivered_at, prev_source, prev_age, custage AS n
 FROM l WHERE file_name IS NOT NULL AND custage IS NOT NULL AND prev_age IS NOT NULL
   AND (custage < prev_age OR custage - prev_age > 1)"""
 
-APPROX_REFERENCE = {
-    "approx_distinct_customers_daily": "WITH " + CURATED_CTE + """
-SELECT txn_date, count(*) AS txns, count(DISTINCT custno)::DOUBLE AS est_customers
-FROM curated WHERE txn_date IS NOT NULL GROUP BY txn_date""",
-}
 
 _NAMED = {
     "customer_typed_parse": CUSTOMER_TYPED_PARSE_SQL,

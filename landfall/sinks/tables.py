@@ -130,7 +130,3 @@ def history_scan(spark: SparkSession, table: str) -> DataFrame:
     t = spark.read.table(table)
     d = records.decode_transactions(t, "value", ["load_dt"])
     return d.select(*schemas.TRANSACTION_FIELDS, "load_dt")
-
-
-def history_columns() -> list[str]:
-    return list(schemas.HISTORY_FIELDS)
