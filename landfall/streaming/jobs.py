@@ -244,14 +244,20 @@ def customer_merge_stream(spark: SparkSession, source: str, master: DataFrame, o
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         prev = _manifest(spark, out, _last_committed(spark, out, batch_id))
-        feed = batch.where(F.col("file_name").rlike(cust_plans.DELIVERY_NAME))
-        cust_plans.quarantine_lines(batch).write.mode("overwrite").parquet(
-            f"{out}/quarantine/batch_id={batch_id}")
-        recs = cust_plans.typed_delivery_records(feed).where(F.col("id").isNotNull())
-        folder = f"{out}/versions/v={batch_id}"
+        # Each line is decoded once; the quarantine and the records both read that copy.
         staged = f"{out}/incoming/batch_id={batch_id}"
-        recs.select(*MERGE_STATE, _bucket(buckets)).write.mode("overwrite").parquet(staged)
-        incoming = spark.read.parquet(staged)
+        cols = ["line_id", "file_name", "delivered_at", "line"]
+        records.decode_customer_lines(batch.select(*cols), "line", cols) \
+            .write.mode("overwrite").parquet(staged)
+        decoded = spark.read.parquet(staged)
+        (decoded.where(~F.col("blank") & F.col("reason").isNotNull())
+         .select("line_id", "file_name", "line", "field_count", "reason")
+         .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
+        incoming = decoded.where(
+            ~F.col("blank") & F.col("reason").isNull() & F.col("id").isNotNull()
+            & F.col("file_name").rlike(cust_plans.DELIVERY_NAME)
+        ).select(*MERGE_STATE, _bucket(buckets))
+        folder = f"{out}/versions/v={batch_id}"
         touched = sorted(r[0] for r in incoming.select("_b").distinct().collect())
         if touched:
             old_paths = [prev[b] for b in touched if b in prev]
