@@ -224,3 +224,15 @@ def test_csv_scan_raw_and_typed_from_files(spark, scratch):
     src = _write(f"{scratch}/in/custs", CUSTOMER_LINES)
     assert file_sources.csv_scan_raw(spark, src).count() == len(CUSTOMER_LINES) - 2
     assert file_sources.csv_scan_typed(spark, src).count() == 8
+
+
+def test_stamped_export_names(spark, scratch):
+    from landfall.sinks import files as file_sinks
+    df = spark.createDataFrame([("a",)], "value string")
+    seen = []
+    p = file_sinks.stamped_export(df, scratch, "custs_", dt.date(2024, 3, 5), "day",
+                                  lambda d, path: seen.append(path))
+    assert p.endswith("/custs_030524") and seen == [p]
+    assert file_sinks.stamped_path(scratch, "x_", RUN_TS).endswith("/x_20240305140787")
+    with pytest.raises(ValueError):
+        file_sinks.stamped_path(scratch, "x_", RUN_TS, "hour")
