@@ -17,8 +17,9 @@ def components(links: DataFrame) -> DataFrame:
     never adds links, and a long chain shrinks by a constant factor, so the number of steps
     follows the logarithm of the longest path.
     """
-    edges = links.where("a <> b").select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    # The steps read the links several times and need the same ones each time.
+    edges = durable(links.where("a <> b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         edges = durable(_to_smallest(_to_smallest(edges, larger=True), larger=False))

@@ -156,10 +156,12 @@ def close_links(nodes: DataFrame, max_bits: int) -> DataFrame:
     shards = _split_large(shards, max_bits)
 
     def search(batch: pd.DataFrame) -> pd.DataFrame:
-        batch = batch.sort_values(["mask", "shard"], ignore_index=True)
+        # By node as well, so that a repeated task finds the same links.
+        batch = batch.sort_values(["mask", "shard", "node"], ignore_index=True)
         node, fp = batch["node"].to_numpy(), batch["fp"].to_numpy().view(np.uint64)
-        new = (batch[["mask", "shard"]].diff() != 0).any(axis=1).to_numpy()
-        edges = [*np.nonzero(new)[0], len(batch)]
+        mask, shard = batch["mask"].to_numpy(), batch["shard"].to_numpy()
+        new = (mask[1:] != mask[:-1]) | (shard[1:] != shard[:-1])
+        edges = [0, *(np.flatnonzero(new) + 1), len(batch)]
         found = [(node[lo + i], node[lo + j]) for lo, hi in zip(edges, edges[1:]) if hi - lo > 1
                  for i, j in near_links(fp[lo:hi], max_bits)]
         a, b = (np.concatenate(x) for x in zip(*found)) if found else ([], [])
