@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from landfall.llm.frames import durable
 
 #: Vectors in the sample that the partition is learned from.
-SAMPLE = 12_000
+SAMPLE = 4000
 #: Vectors for each part, and the fewest and most parts.
 PART, FEWEST, MOST = 4096, 16, 256
 #: Vectors, and queries, that meet in one task.
@@ -30,9 +30,9 @@ GRAPH_DEGREE = 10
 def _nearest(x: np.ndarray, of: np.ndarray, k: int) -> np.ndarray:
     """Positions in ``x`` of the ``k`` nearest vectors of each of ``of``, itself left out."""
     out = []
-    for lo in range(0, len(of), 1024):
-        score = x[of[lo:lo + 1024]] @ x.T
-        score[np.arange(len(score)), of[lo:lo + 1024]] = -np.inf
+    for lo in range(0, len(of), 256):
+        score = x[of[lo:lo + 256]] @ x.T
+        score[np.arange(len(score)), of[lo:lo + 256]] = -np.inf
         out.append(np.argpartition(-score, k - 1, axis=1)[:, :k])
     return np.concatenate(out)
 
