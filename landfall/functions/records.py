@@ -29,13 +29,13 @@ from landfall import schemas
 # characters without a comma.
 CSV_FIELD_PATTERN = r',("[^"]*"[^,]*|[^,]*)'
 # An integer as a typed CSV read accepts it: optional sign, digits, nothing else.
-PLAIN_INTEGER = r"^[+-]?[0-9]+$"
+PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # A decimal number as a typed CSV read accepts it, without surrounding spaces.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # An integer cell of a delimited text table: its integer part is kept.
-TEXT_INTEGER = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+TEXT_INTEGER = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
 # A decimal number cell, surrounding spaces allowed.
-TEXT_DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$"
+TEXT_DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 # Characters removed from both ends of strings by normalisation: space, tab, CR.
 TRIMMED = " \t\r"
 TEXT_NULL = "\\N"
@@ -221,8 +221,8 @@ def transaction_date(txndate: Column | str) -> Column:
     """A transaction date written ``MM-dd-yyyy`` or else ``yyyy-MM-dd``; null if neither
     layout matches or the date does not exist."""
     s = col(txndate)
-    us = F.when(s.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(s, "MM-dd-yyyy"))
-    iso = F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    us = F.when(s.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"), F.try_to_date(s, "MM-dd-yyyy"))
+    iso = F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(s, "yyyy-MM-dd"))
     return F.coalesce(us, iso)
 
 
@@ -230,8 +230,8 @@ def date_format_kind(txndate: Column | str) -> Column:
     """Which layout a raw transaction date string has: null, empty, MM-dd-yyyy,
     yyyy-MM-dd (each only for real calendar dates) or other."""
     s = col(txndate)
-    us = F.when(s.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(s, "MM-dd-yyyy"))
-    iso = F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    us = F.when(s.rlike(r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z"), F.try_to_date(s, "MM-dd-yyyy"))
+    iso = F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(s, "yyyy-MM-dd"))
     kind = (F.when(s.isNull(), F.lit("null"))
             .when(s == "", F.lit("empty"))
             .when(us.isNotNull(), F.lit("MM-dd-yyyy"))
@@ -252,11 +252,18 @@ def daily_file_date(name: Column | str, prefix: str = "custs_") -> Column:
 
 def plain_double_text(c: Column | str) -> Column:
     """A double as its shortest round-tripping decimal, never in exponent form."""
-    v = col(c)
-    s = v.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(v.cast("decimal(38,12)").cast("string"), r"0+$", ""), r"\.$", ".0")
-    return F.when(s.contains("E"), plain).otherwise(s)
+    s = col(c).cast("string")
+    form = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)\z"
+    sign, whole, fraction, power = (F.regexp_extract(s, form, i) for i in range(1, 5))
+    digits = F.concat(whole, F.when(fraction == "0", "").otherwise(fraction))
+    exponent = F.when(power != "", power.cast("int"))
+    padded = F.rpad(digits, F.greatest(exponent + 1, F.length(digits)), F.lit("0"))
+    rest = F.substring(padded, exponent + 2, F.length(padded))
+    large = F.concat(F.substring(padded, F.lit(1), exponent + 1), F.lit("."),
+                     F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(exponent.isNull(), s).otherwise(
+        F.concat(sign, F.when(exponent >= 0, large).otherwise(small)))
 
 
 def history_text(cols: dict[str, Column] | None = None) -> Column:

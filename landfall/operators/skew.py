@@ -85,7 +85,7 @@ def rank_desc_within(df: DataFrame, group: str, value: str, rank_col: str = "ran
         "_before",
         F.coalesce(F.sum("_n").over(Window.partitionBy(group).orderBy("_pid")
                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    offsets = F.broadcast(before.select("_pid", group, "_before"))
+    offsets = before.select("_pid", group, "_before")
     return (local.join(offsets, ["_pid", group], "left")
             .withColumn(rank_col, (F.col("_before") + F.col("_local")).cast("int"))
             .drop("_pid", "_local", "_before"))
@@ -145,7 +145,7 @@ def positions_within(df: DataFrame, group: str, value: str | Column,
                    F.lit(0)).alias("_before"),
         F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding,
                                        Window.unboundedFollowing)).alias("_n"))
-    return (local.join(F.broadcast(offsets), ["_pid", group], "left")
+    return (local.join(offsets, ["_pid", group], "left")
             .withColumn("_pos", F.col("_before") + F.col("_local"))
             .drop("_pid", "_local", "_before"))
 

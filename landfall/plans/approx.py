@@ -1,14 +1,12 @@
 """Cheap estimates over the curated transactions, with stated error bounds.
 
 Each estimate is a fixed-size sketch merged across tasks: HyperLogLog++ for distinct
-customers, Greenwald-Khanna summaries for quantiles, and a count-min sketch to find the
-frequent products, so memory per group never grows with the rows.
+customers, Greenwald-Khanna summaries for quantiles, and a frequent-items sketch for the
+top products, so memory per group never grows with the rows.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,39 +36,18 @@ def approx_amount_quantiles(spark: SparkSession, base: str, accuracy: int = 1000
                     F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
 
 
-def approx_top_products(spark: SparkSession, base: str, share: float = 0.01,
-                        eps: float = 0.0005, confidence: float = 0.999) -> DataFrame:
-    """Products holding more than ``share`` of all transactions.
+def approx_top_products(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
+    """Products holding at least ``share`` of all transactions, with estimated counts.
 
-    A count-min sketch of width e / eps overestimates each product's count by at most
-    eps * N with the given confidence, and never underestimates. Candidates are the
-    products whose sketch estimate reaches share * N, reported with that estimate. The
-    sketch is merged from per-task partial counts, and its size is fixed by eps and the
-    confidence, not by the data, so it is broadcast to score the products.
+    One sketch of the most frequent items tracks up to 10,000 products, whatever the number
+    of transactions. Rows without a product count towards the total only.
     """
-    t = transactions_curated(spark, base).where(F.col("product").isNotNull())
-    width = int(math.ceil(math.e / eps))
-    depth = int(math.ceil(math.log(1.0 / (1.0 - confidence))))
-    seeds = list(range(depth))
-    # Sketch: counts per (row, bucket), a fixed width x depth table built by partial
-    # aggregation; the products are then scored against it.
-    hashed = t.select("product", *[
-        F.pmod(F.xxhash64(F.col("product"), F.lit(s)), F.lit(width)).alias(f"_h{s}")
-        for s in seeds])
-    cells = hashed.select(F.explode(F.array(*[
-        F.struct(F.lit(s).alias("row"), F.col(f"_h{s}").alias("bucket")) for s in seeds
-    ])).alias("c")).groupBy("c.row", "c.bucket").agg(F.count(F.lit(1)).alias("n"))
-    total = t.agg(F.count(F.lit(1)).alias("_N"))
-    products = hashed.dropDuplicates(["product"])
-    scored = products.select("product", F.explode(F.array(*[
-        F.struct(F.lit(s).alias("row"), F.col(f"_h{s}").alias("bucket")) for s in seeds
-    ])).alias("c")).select("product", F.col("c.row").alias("row"),
-                           F.col("c.bucket").alias("bucket"))
-    est = scored.join(F.broadcast(cells), ["row", "bucket"]).groupBy("product").agg(
-        F.min("n").alias("est"))
-    return (est.crossJoin(F.broadcast(total))
-            .where(F.col("est") >= F.lit(share) * F.col("_N"))
-            .select("product", F.col("est").cast("bigint").alias("est_txns")))
+    most = int(2 / share)
+    found = transactions_curated(spark, base).agg(
+        F.count("*").alias("total"), F.expr(f"approx_top_k(product, {most}, {max(10_000, most)})").alias("top"))
+    return found.select("total", F.explode("top").alias("p")).where(
+        F.col("p.item").isNotNull() & (F.col("p.count") >= share * F.col("total"))).select(
+        F.col("p.item").alias("product"), F.col("p.count").alias("est_txns"))
 
 
 # Jobs of this module that take (spark, base) and return a frame.

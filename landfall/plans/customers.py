@@ -119,7 +119,7 @@ def current_customers(spark: SparkSession, base: str) -> DataFrame:
 
 def _ranked_versions(master: DataFrame, delivered: DataFrame) -> DataFrame:
     """Master versions (rank lowest, no file) and delivered records with their rank."""
-    m = master.select("id", F.lit(None).cast("timestamp").alias("delivered_at"),
+    m = master.select("id", F.lit(None).cast("timestamp_ntz").alias("delivered_at"),
                       F.lit(None).cast("long").alias("line_id"),
                       F.lit(None).cast("string").alias("file_name"), *VALUES)
     d = delivered.select("id", "delivered_at", "line_id", "file_name", *VALUES)

@@ -8,7 +8,7 @@ per date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall import schemas, workspace
@@ -84,6 +84,14 @@ def partition_text(spark: SparkSession, location: str, load_dt: str) -> DataFram
         .select(F.col("value").alias("text"))
 
 
+def _batch_number(batches: list[str]) -> Column:
+    """The place of a line's batch folder in ``batches``, from 1. Paths come URL-encoded, and
+    folder names may hold any character."""
+    folder = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
+    name = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    return F.array_position(F.array(*(F.lit(b) for b in batches)), name)
+
+
 def compact_batches(spark: SparkSession, staging: str, keep_root: str, n: int = 1) -> list[str]:
     """Rewrite every batch folder under ``staging`` into exactly ``n`` files.
 
@@ -98,22 +106,21 @@ def compact_batches(spark: SparkSession, staging: str, keep_root: str, n: int =
     if not batches:
         return []
     lines = (spark.read.option("lineSep", "\n").text(f"{staging.rstrip('/')}/*")
-             .select(F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1)
-                     .alias("batch"), "value"))
+             .select(_batch_number(batches).alias("batch"), "value").where("batch > 0"))
     out = workspace.run_folder(spark, "compaction")
     if n == 1:
         # One task per batch writes the batch's single file.
-        (lines.repartition("batch").write.partitionBy("batch")
+        (lines.repartition("batch").write.partitionBy("batch").option("maxRecordsPerFile", 0)
          .option("lineSep", "\n").text(out))
     else:
         part = F.pmod(F.monotonically_increasing_id(), F.lit(n)).cast("int")
         (lines.withColumn("part", part).repartition("batch", "part").write
-         .partitionBy("batch", "part").option("lineSep", "\n").text(out))
+         .partitionBy("batch", "part").option("maxRecordsPerFile", 0).option("lineSep", "\n").text(out))
     written = set(workspace.list_names(spark, out))
     done = []
-    for b in batches:
-        new_dir = f"{out}/batch={b}"
-        if n > 1 or f"batch={b}" not in written:
+    for number, b in enumerate(batches, 1):
+        new_dir = f"{out}/batch={number}"
+        if n > 1 or f"batch={number}" not in written:
             ready = f"{out}/ready/{b}"
             workspace.mkdirs(spark, ready)
             for k in range(n):

@@ -72,17 +72,19 @@ def staging_load(spark: SparkSession, src: str, table: str, staging_root: str,
     """Replace the contents of the text staging table with the landed files at ``src``,
     unvalidated.
 
-    Fails before touching staging when ``src`` is missing. With ``consume_source`` the
+    Fails before touching staging when ``src`` is missing or has no line. With ``consume_source`` the
     landed folder is moved into staging (a rename, no copy); otherwise its lines are
     copied. Either way the table is re-pointed to the new folder in one catalog step.
     """
     if not workspace.exists(spark, src):
         raise FileNotFoundError(f"no landed batch at {src}")
+    from landfall.sources import files
+    if files.text_lines(spark, src).isEmpty():
+        raise ValueError(f"the landed batch at {src} has no line")
     new_loc = f"{staging_root.rstrip('/')}/{workspace.unique_name('load-')}"
     if consume_source:
         workspace.rename(spark, src, new_loc)
     else:
-        from landfall.sources import files
         files.text_lines(spark, src).write.option("lineSep", "\n").text(new_loc)
     if not table_exists(spark, table):
         spark.sql(_text_table_ddl(table, new_loc, partitioned=False))

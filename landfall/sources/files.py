@@ -30,6 +30,12 @@ def csv_scan_raw(spark: SparkSession, path: str, sep: str = ",", width: int = 5)
     return records.split_raw_customers(lines, "value", [], width, sep)
 
 
+def csv_record_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that an untyped read takes as records, unchanged and of any width."""
+    lines = text_lines(spark, path)
+    return lines.where(~records.is_blank_record("value"))
+
+
 def csv_scan_typed(spark: SparkSession, path: str,
                    schema: T.StructType = schemas.CUSTOMER, sep: str = ",") -> DataFrame:
     """Headerless CSV typed into ``schema`` by position; malformed records are dropped

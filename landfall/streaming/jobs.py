@@ -24,8 +24,10 @@ LANDING_SCHEMA = ("object_id bigint, area string, path string, name string, is_d
 
 def file_stream(spark: SparkSession, source: str, schema: str, files_per_trigger: int = 1
                 ) -> DataFrame:
-    """Landed Parquet files read as a stream, oldest file first."""
+    """Landed Parquet files read as a stream, oldest file first, however old a file is when
+    it arrives."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+            .option("maxFileAge", "36500d")
             .parquet(source))
 
 
