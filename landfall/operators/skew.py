@@ -152,10 +152,17 @@ def positions_within(df: DataFrame, group: str, value: str | Column,
 
 def exact_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
     """The exact median of ``value`` per ``group`` (mean of the two middle values for an
-    even count), from distributed positions: one row per group, memory per task bounded
-    by its partition, not by the group or its distinct values."""
-    p = positions_within(df.select(group, value).where(F.col(value).isNotNull()), group, value)
-    lo = F.floor((F.col("_n") + 1) / 2)
-    hi = F.ceil((F.col("_n") + 1) / 2)
-    mid = p.where((F.col("_pos") == lo) | (F.col("_pos") == hi))
+    even count). Rows are counted per distinct value before the shuffle, so a common value is
+    one row, and running counts locate the middle."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(
+        F.count(F.lit(1)).alias("_c"))
+    sizes = counts.groupBy(group).agg(F.sum("_c").alias("_n"))
+    ends = counts.withColumn("_end", F.sum("_c").over(
+        Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))
+
+    def holds(position: Column) -> Column:
+        return (position <= F.col("_end")) & (position > F.col("_end") - F.col("_c"))
+
+    half = (F.col("_n") + 1) / 2
+    mid = ends.join(sizes, group).where(holds(F.floor(half)) | holds(F.ceil(half)))
     return mid.groupBy(group).agg(F.avg(value).alias(out))

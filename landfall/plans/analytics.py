@@ -8,13 +8,12 @@ shuffle. Joins to customers go through ``skew_aware_join``; per-customer sequenc
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.operators import skew
 from landfall.plans.customers import current_customers
-from landfall.plans.transactions import transactions_curated
-
+from landfall.plans.transactions import curated
 
 
 def _sales(group_cols: list, t: DataFrame) -> DataFrame:
@@ -24,7 +23,7 @@ def _sales(group_cols: list, t: DataFrame) -> DataFrame:
 
 
 def _with_customers(spark: SparkSession, base: str, cols: list[str]) -> DataFrame:
-    t = transactions_curated(spark, base)
+    t = curated(spark, base)
     c = current_customers(spark, base).select(F.col("id").alias("_cid"), *cols)
     return skew.skew_aware_join(t, c, "custno", "_cid", "left")
 
@@ -32,7 +31,7 @@ def _with_customers(spark: SparkSession, base: str, cols: list[str]) -> DataFram
 # -------------------------------------------------------------------------- daily
 
 def daily_kpi_report(spark: SparkSession, base: str) -> DataFrame:
-    t = transactions_curated(spark, base).where(F.col("txn_date").isNotNull())
+    t = curated(spark, base).where(F.col("txn_date").isNotNull())
     return t.groupBy("txn_date").agg(
         F.count(F.lit(1)).alias("txns"), F.count_distinct("custno").alias("customers"),
         F.sum("amount").alias("total_amount"), F.avg("amount").alias("avg_amount"),
@@ -41,14 +40,14 @@ def daily_kpi_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def spend_by_category_daily(spark: SparkSession, base: str) -> DataFrame:
-    t = transactions_curated(spark, base).where(F.col("txn_date").isNotNull())
+    t = curated(spark, base).where(F.col("txn_date").isNotNull())
     return _sales(["txn_date", "category"], t)
 
 
 def daily_spend_moving_average(spark: SparkSession, base: str) -> DataFrame:
     """Daily net sales over every calendar day of the range, with a 7-day mean.
     One row per day, so the calendar and its window are small."""
-    t = transactions_curated(spark, base).where(F.col("txn_date").isNotNull())
+    t = curated(spark, base).where(F.col("txn_date").isNotNull())
     daily = t.groupBy("txn_date").agg(F.count(F.lit(1)).alias("txns"),
                                       F.sum("amount").alias("total_amount"))
     bounds = t.agg(F.min("txn_date").alias("lo"), F.max("txn_date").alias("hi"))
@@ -64,7 +63,7 @@ def new_vs_returning_daily(spark: SparkSession, base: str) -> DataFrame:
     """Buying customers per day, split into new (first purchase that day) and
     returning. Both counts are per-day aggregates of small tables (distinct
     customer-days, and each customer's first day), joined by day only."""
-    t = transactions_curated(spark, base).where(
+    t = curated(spark, base).where(
         F.col("custno").isNotNull() & F.col("txn_date").isNotNull())
     days = t.select("custno", "txn_date").distinct()
     buying = days.groupBy("txn_date").agg(F.count(F.lit(1)).alias("customers"))
@@ -83,7 +82,7 @@ def _month(c: str = "txn_date"):
 
 
 def spend_channel_mix(spark: SparkSession, base: str) -> DataFrame:
-    t = transactions_curated(spark, base).where(F.col("txn_date").isNotNull())
+    t = curated(spark, base).where(F.col("txn_date").isNotNull())
     g = t.groupBy(_month().alias("month"), "spendby").agg(
         F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("total_amount"))
     w = Window.partitionBy("month")
@@ -91,7 +90,7 @@ def spend_channel_mix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_spendby_pivot(spark: SparkSession, base: str) -> DataFrame:
-    t = transactions_curated(spark, base).where(F.col("txn_date").isNotNull())
+    t = curated(spark, base).where(F.col("txn_date").isNotNull())
     sb = F.col("spendby")
     return t.groupBy(_month().alias("month")).agg(
         F.count(F.lit(1)).alias("txns"),
@@ -102,7 +101,7 @@ def monthly_spendby_pivot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
-    t = transactions_curated(spark, base).where(
+    t = curated(spark, base).where(
         F.col("custno").isNotNull() & F.col("txn_date").isNotNull())
     months = t.select("custno", F.trunc("txn_date", "month").alias("m")).distinct()
     cohort = months.groupBy("custno").agg(F.min("m").alias("cm"))
@@ -119,11 +118,11 @@ def monthly_cohort_retention(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------------- by attribute
 
 def spend_by_state_city(spark: SparkSession, base: str) -> DataFrame:
-    return _sales(["state", "city"], transactions_curated(spark, base))
+    return _sales(["state", "city"], curated(spark, base))
 
 
 def refunds_by_category(spark: SparkSession, base: str) -> DataFrame:
-    t = transactions_curated(spark, base)
+    t = curated(spark, base)
     neg = F.col("amount") < 0
     return t.groupBy("category").agg(
         F.count(F.lit(1)).alias("txns"), F.count(F.when(neg, 1)).alias("refunds"),
@@ -132,7 +131,7 @@ def refunds_by_category(spark: SparkSession, base: str) -> DataFrame:
 
 
 def category_state_rollup(spark: SparkSession, base: str) -> DataFrame:
-    t = transactions_curated(spark, base)
+    t = curated(spark, base)
     g = t.rollup("state", "category").agg(
         F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("total_amount"),
         F.grouping_id().alias("_gid"))
@@ -142,24 +141,21 @@ def category_state_rollup(spark: SparkSession, base: str) -> DataFrame:
 
 
 def top_products_per_category(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    t = transactions_curated(spark, base).where(
+    t = curated(spark, base).where(
         F.col("category").isNotNull() & F.col("product").isNotNull())
     g = t.groupBy("category", "product").agg(
         F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("total_amount"))
-    # Positions come from a range cut with per-partition offsets, so a category with
-    # very many products is ranked by several tasks; product names break every tie.
-    p = skew.positions_within(g, "category", F.col("txns").desc(),
-                              F.col("total_amount").desc_nulls_last(), F.col("product").asc())
-    return (p.where(F.col("_pos") <= k)
-            .select("category", F.col("_pos").cast("int").alias("rank"), "product", "txns",
-                    "total_amount"))
+    # With the limit on the row number, each task passes on k rows a category at most.
+    w = Window.partitionBy("category").orderBy(
+        F.col("txns").desc(), F.col("total_amount").desc_nulls_last(), F.col("product").asc())
+    return (g.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("category", "rank", "product", "txns", "total_amount"))
 
 
 def amount_outliers(spark: SparkSession, base: str, k: float = 5.0) -> DataFrame:
     """Transactions far from their category's median by more than ``k`` median absolute
-    deviations. Both medians are exact order statistics computed from distributed
-    positions, so a category holding most of the rows is never gathered in one task."""
-    t = transactions_curated(spark, base).where(
+    deviations. Both medians are exact and come from counts per distinct value."""
+    t = curated(spark, base).where(
         F.col("category").isNotNull() & F.col("amount").isNotNull())
     med = skew.exact_median(t, "category", "amount", "median_amount")
     dev = t.join(med, "category").withColumn(
@@ -174,7 +170,7 @@ def amount_outliers(spark: SparkSession, base: str, k: float = 5.0) -> DataFrame
 # ------------------------------------------------------------------- per customer
 
 def spend_by_customer(spark: SparkSession, base: str) -> DataFrame:
-    t = transactions_curated(spark, base).where(F.col("custno").isNotNull())
+    t = curated(spark, base).where(F.col("custno").isNotNull())
     return t.groupBy("custno").agg(
         F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("total_amount"),
         F.avg("amount").alias("avg_amount"), F.min("txn_date").alias("first_date"),
@@ -194,7 +190,7 @@ def top_customers_by_spend(spark: SparkSession, base: str, k: int = 10) -> DataF
 
 
 def customer_rank_in_state(spark: SparkSession, base: str) -> DataFrame:
-    t = transactions_curated(spark, base).where(
+    t = curated(spark, base).where(
         F.col("state").isNotNull() & F.col("custno").isNotNull() & F.col("amount").isNotNull())
     g = t.groupBy("state", "custno").agg(F.round(F.sum("amount"), 2).alias("total_amount"))
     r = skew.rank_desc_within(g, "state", "total_amount", "state_rank")
@@ -202,7 +198,7 @@ def customer_rank_in_state(spark: SparkSession, base: str) -> DataFrame:
 
 
 def running_spend_per_customer(spark: SparkSession, base: str) -> DataFrame:
-    t = transactions_curated(spark, base).where(
+    t = curated(spark, base).where(
         F.col("custno").isNotNull() & F.col("txn_date").isNotNull())
     r = skew.running_totals(t.select("custno", "txnno", "txn_date", "amount"),
                             "custno", "txn_date", "txnno", "amount")
@@ -212,7 +208,7 @@ def running_spend_per_customer(spark: SparkSession, base: str) -> DataFrame:
 def purchase_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Gaps between a customer's distinct purchase dates; a customer holds at most one
     row per calendar day here, so even the busiest customer's window stays small."""
-    t = transactions_curated(spark, base).where(
+    t = curated(spark, base).where(
         F.col("custno").isNotNull() & F.col("txn_date").isNotNull())
     d = t.select("custno", "txn_date").distinct()
     w = Window.partitionBy("custno").orderBy("txn_date")
@@ -225,7 +221,7 @@ def customer_lifetime_summary(spark: SparkSession, base: str) -> DataFrame:
     """Every current customer with lifetime purchases. Transactions are reduced to one
     row per customer (and per customer and category) before the join, so the house
     account is one row by then."""
-    t = transactions_curated(spark, base).where(F.col("custno").isNotNull())
+    t = curated(spark, base).where(F.col("custno").isNotNull())
     per = t.groupBy("custno").agg(
         F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("total_amount"),
         F.min("txn_date").alias("first_date"), F.max("txn_date").alias("last_date"))
@@ -241,7 +237,7 @@ def customer_lifetime_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customers_without_purchases(spark: SparkSession, base: str) -> DataFrame:
-    t = transactions_curated(spark, base).where(F.col("custno").isNotNull()).select(
+    t = curated(spark, base).where(F.col("custno").isNotNull()).select(
         F.col("custno").alias("id")).distinct()
     c = current_customers(spark, base)
     return c.join(t, "id", "left_anti").select("id", "custfname", "custlname", "custage",
@@ -266,15 +262,24 @@ def customer_transaction_enrich(spark: SparkSession, base: str) -> DataFrame:
                     F.col("_cid").isNotNull().alias("customer_known"))
 
 
+def _sales_by_trait(spark: SparkSession, base: str, trait: Column) -> DataFrame:
+    """Sales per value of a customer trait. Purchases are totalled per customer before the
+    join, so each customer is one row in it, however many purchases they have."""
+    per = curated(spark, base).groupBy("custno").agg(
+        F.count(F.lit(1)).alias("txns"), F.sum("amount").alias("total_amount"))
+    c = current_customers(spark, base).withColumnRenamed("id", "custno")
+    return per.join(c, "custno", "left").groupBy(trait).agg(
+        F.sum("txns").alias("txns"), F.sum("total_amount").alias("total_amount"),
+        F.count("custno").alias("customers"))
+
+
 def spend_by_age_band(spark: SparkSession, base: str, width: int = 10) -> DataFrame:
-    j = _with_customers(spark, base, ["custage"])
     band = (F.floor(F.col("custage") / F.lit(width)) * F.lit(width)).cast("int")
-    return _sales([band.alias("age_band")], j)
+    return _sales_by_trait(spark, base, band.alias("age_band"))
 
 
 def spend_by_profession(spark: SparkSession, base: str) -> DataFrame:
-    j = _with_customers(spark, base, ["custprofession"])
-    return _sales([F.col("custprofession").alias("profession")], j)
+    return _sales_by_trait(spark, base, F.col("custprofession").alias("profession"))
 
 
 def customer_spend_segments(spark: SparkSession, base: str) -> DataFrame:
@@ -285,7 +290,7 @@ def customer_spend_segments(spark: SparkSession, base: str) -> DataFrame:
     better); the scores map to a few named segments. Customers without purchases are
     'inactive'.
     """
-    t = transactions_curated(spark, base).where(F.col("custno").isNotNull())
+    t = curated(spark, base).where(F.col("custno").isNotNull())
     per = t.groupBy("custno").agg(
         F.max("txn_date").alias("last_date"), F.count(F.lit(1)).alias("frequency"),
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("monetary"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.plans.transactions import transactions_curated
+from landfall.plans.transactions import curated
 
 
 
@@ -18,7 +18,7 @@ def approx_distinct_customers_daily(spark: SparkSession, base: str,
                                     rsd: float = 0.01) -> DataFrame:
     """Distinct buying customers per day estimated by HyperLogLog++ with relative
     standard deviation ``rsd`` (0.01 keeps every day within 5% by a wide margin)."""
-    t = transactions_curated(spark, base).where(F.col("txn_date").isNotNull())
+    t = curated(spark, base).where(F.col("txn_date").isNotNull())
     return t.groupBy("txn_date").agg(
         F.count(F.lit(1)).alias("txns"),
         F.approx_count_distinct("custno", rsd).cast("double").alias("est_customers"))
@@ -27,7 +27,7 @@ def approx_distinct_customers_daily(spark: SparkSession, base: str,
 def approx_amount_quantiles(spark: SparkSession, base: str, accuracy: int = 1000) -> DataFrame:
     """Median, 90th and 99th percentile per category; each returned amount occurs in the
     category and its rank is within n / ``accuracy`` of the exact rank."""
-    t = transactions_curated(spark, base).where(
+    t = curated(spark, base).where(
         F.col("category").isNotNull() & F.col("amount").isNotNull())
     g = t.groupBy("category").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -43,7 +43,7 @@ def approx_top_products(spark: SparkSession, base: str, share: float = 0.01) ->
     of transactions. Rows without a product count towards the total only.
     """
     most = int(2 / share)
-    found = transactions_curated(spark, base).agg(
+    found = curated(spark, base).agg(
         F.count("*").alias("total"), F.expr(f"approx_top_k(product, {most}, {max(10_000, most)})").alias("top"))
     return found.select("total", F.explode("top").alias("p")).where(
         F.col("p.item").isNotNull() & (F.col("p.count") >= share * F.col("total"))).select(

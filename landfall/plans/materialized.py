@@ -27,12 +27,13 @@ def _input_key(spark: SparkSession, base: str, inputs: list[str]) -> tuple:
 
 
 def cached(spark: SparkSession, base: str, label: str, inputs: list[str],
-           build: Callable[[], DataFrame]) -> DataFrame:
-    """``build()`` written once per (session, input state) and read back."""
+           build: Callable[[], DataFrame], renew: bool = False) -> DataFrame:
+    """``build()`` written once per (session, input state), or again with ``renew``, and read
+    back."""
     key = (label, *_input_key(spark, base, inputs))
     with _lock:
         path = _written.get(key)
-    if path is None or not workspace.exists(spark, path + "/_SUCCESS"):
+    if renew or path is None or not workspace.exists(spark, path + "/_SUCCESS"):
         path = workspace.run_folder(spark, label)
         build().write.mode("errorifexists").parquet(path)
         with _lock:

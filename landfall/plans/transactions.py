@@ -31,10 +31,11 @@ def curate(typed: DataFrame) -> DataFrame:
     """One current row per transaction number, normalised.
 
     The latest line (by landed_at, then line_id) wins, so corrections replace earlier
-    values and re-sent copies collapse. This is a single aggregation on txnno with
-    map-side partial maxima; transaction numbers are near unique, so it never skews.
+    values and re-sent copies collapse. Transaction numbers are near unique: combining
+    before the shuffle would sort every row for nothing, so rows are dealt by txnno first
+    and sorted once.
     """
-    t = typed.where(F.col("txnno").isNotNull())
+    t = typed.where(F.col("txnno").isNotNull()).repartition("txnno")
     latest = t.groupBy("txnno").agg(
         F.max(F.struct("landed_at", "line_id", *CONTENT, "batch_dt")).alias("w"))
     out = {}
@@ -52,14 +53,17 @@ def curate(typed: DataFrame) -> DataFrame:
         F.col("w.batch_dt").alias("batch_dt"))
 
 
-def transactions_curated(spark: SparkSession, base: str) -> DataFrame:
-    """The cleaned transaction table, written to the shared folder and read back."""
+def curated(spark: SparkSession, base: str, renew: bool = False) -> DataFrame:
+    """The cleaned transaction table, written anew where the feed has changed or with
+    ``renew``."""
     return materialized.cached(
         spark, base, "transactions_curated", ["txn_feed"],
-        lambda: curate(typed_transactions_df(feeds.txn_feed(spark, base))))
+        lambda: curate(typed_transactions_df(feeds.txn_feed(spark, base))), renew)
 
 
-curated = transactions_curated
+def transactions_curated(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the cleaned transaction table and reads it back. Later jobs use this copy."""
+    return curated(spark, base, renew=True)
 
 
 # ---------------------------------------------------------------------- feed checks
@@ -76,11 +80,9 @@ def transaction_duplicate_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def txnno_conflicts(spark: SparkSession, base: str) -> DataFrame:
     """Transaction numbers that arrive with differing contents."""
-    t = transaction_text_parse(spark, base).where(F.col("txnno").isNotNull())
-    # Distinct (txnno, content) pairs first: a grouping on the content columns, with
-    # partial aggregation, so re-sent copies collapse before any shuffle. A count per
-    # txnno over those few rows keeps only the conflicting numbers, and only their rows
-    # reach the final aggregation that gathers the amounts; the feed is read once.
+    # Rows are dealt by txnno once; the distinct contents, their count per txnno and the
+    # final aggregation all work within that partitioning.
+    t = transaction_text_parse(spark, base).where(F.col("txnno").isNotNull()).repartition("txnno")
     per_content = t.groupBy("txnno", *CONTENT).agg(
         F.count(F.lit(1)).alias("_n"), F.min("landed_at").alias("_first"),
         F.max("landed_at").alias("_last"))
@@ -142,7 +144,7 @@ def daily_volume_anomalies(spark: SparkSession, base: str) -> DataFrame:
 def late_transactions(spark: SparkSession, base: str, min_days: int = 2) -> DataFrame:
     """Curated transactions that landed in a batch ``min_days`` or more after their
     purchase date."""
-    t = transactions_curated(spark, base).where(F.col("txn_date").isNotNull())
+    t = curated(spark, base).where(F.col("txn_date").isNotNull())
     days = F.datediff(F.to_date("batch_dt"), F.col("txn_date"))
     return t.select("txnno", "txn_date", "batch_dt", days.alias("days_late"), "amount") \
         .where(F.col("days_late") >= min_days)
@@ -150,7 +152,7 @@ def late_transactions(spark: SparkSession, base: str, min_days: int = 2) -> Data
 
 def heavy_customers(spark: SparkSession, base: str, share: float = 0.01) -> DataFrame:
     """Customer numbers holding at least ``share`` of all curated transactions."""
-    t = transactions_curated(spark, base)
+    t = curated(spark, base)
     total = t.agg(F.count(F.lit(1)).alias("_n"))
     g = t.where(F.col("custno").isNotNull()).groupBy("custno").agg(
         F.count(F.lit(1)).alias("txns"))

@@ -9,12 +9,17 @@ object-store URIs behave alike.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
+#: Folders handed out by ``run_folder`` in this process.
+_run_folders: list[str] = []
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -36,7 +41,20 @@ def shared_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, label: str = "run") -> str:
     """A new, unique folder for one run of one job."""
-    return f"{shared_root(spark)}/landfall/{label}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_root(spark)}/landfall/{label}-{uuid.uuid4().hex[:12]}"
+    _run_folders.append(folder)
+    return folder
+
+
+def remove_run_folders(spark: SparkSession) -> int:
+    """Deletes the run folders that this process has made and says how many there were.
+    Call it once the results read from them are no longer needed; tables that jobs wrote
+    there go too."""
+    removed = 0
+    while _run_folders:
+        fs, p = _fs(spark, _run_folders.pop())
+        removed += bool(fs.delete(p, True))
+    return removed
 
 
 def _jvm(spark: SparkSession):
@@ -107,14 +125,13 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def modification_stamp(spark: SparkSession, path: str) -> str:
-    """A string that changes when a file or folder's content changes."""
+    """A string that changes when a file, or any file at any depth of a folder, changes."""
     fs, p = _fs(spark, path)
-    st = fs.getFileStatus(p)
-    if st.isDirectory():
-        parts = [f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}"
-                 for s in fs.listStatus(p)]
-        return "|".join(sorted(parts))
-    return f"{st.getLen()}:{st.getModificationTime()}"
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        s = files.next()
+        found.append(f"{s.getPath()}:{s.getLen()}:{s.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
 
 
 def unique_name(prefix: str) -> str:

@@ -110,3 +110,10 @@ def test_approx_top_products_bounds(spark, data_dir):
     got = {r["product"]: r["est_txns"] for r in approx.approx_top_products(spark, base).collect()}
     assert all(p in got for p, c in true.items() if c >= 0.01 * n)
     assert all(true[p] >= 0.005 * n and abs(e - true[p]) <= 0.001 * n for p, e in got.items())
+
+
+def test_exact_median_of_few_and_repeated_values(spark):
+    rows = [("a", 1.0), ("a", 1.0), ("a", 1.0), ("a", 9.0), ("b", 2.0), ("b", 4.0), ("c", 7.0),
+            ("d", None), ("e", 1.0), ("e", 3.0), ("e", 3.0), ("e", 8.0), ("e", None)]
+    got = skew.exact_median(spark.createDataFrame(rows, "g string, v double"), "g", "v")
+    assert dict(map(tuple, got.collect())) == {"a": 1.0, "b": 3.0, "c": 7.0, "e": 3.0}

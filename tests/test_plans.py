@@ -51,3 +51,20 @@ def test_curated_reads_are_pruned(spark, data_dir):
     plan = _formatted(spark, analytics.refunds_by_category(spark,
                                                            os.path.join(data_dir, "sf0.01")))
     assert "ReadSchema: struct<amount:double,category:string>" in plan
+
+
+def test_curation_shuffles_and_sorts_once(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    plan = _plan(transactions.curate(transactions.transaction_text_parse(spark, base)))
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("Sort [") == 1
+
+
+def test_conflicts_shuffle_once(spark, data_dir):
+    plan = _plan(transactions.txnno_conflicts(spark, os.path.join(data_dir, "sf0.01")))
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_top_products_are_limited_before_the_shuffle(spark, data_dir):
+    from landfall.plans import analytics
+    plan = _plan(analytics.top_products_per_category(spark, os.path.join(data_dir, "sf0.01")))
+    assert "WindowGroupLimit" in plan

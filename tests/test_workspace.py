@@ -30,3 +30,22 @@ def test_listing_helpers(spark, scratch):
     assert workspace.list_dirs(spark, scratch) == ["d1"]
     assert workspace.data_files(spark, scratch) == ["d1", "f1"]
     assert workspace.list_names(spark, os.path.join(scratch, "missing")) == []
+
+
+def test_stamp_notices_a_new_file_at_any_depth(spark, scratch):
+    deep = os.path.join(scratch, "table", "year=2024", "month=3")
+    os.makedirs(deep)
+    before = workspace.modification_stamp(spark, os.path.join(scratch, "table"))
+    with open(os.path.join(deep, "part-0.txt"), "w") as fh:
+        fh.write("x\n")
+    assert workspace.modification_stamp(spark, os.path.join(scratch, "table")) != before
+
+
+def test_removal_takes_only_run_folders_of_this_process(spark, scratch, monkeypatch):
+    monkeypatch.setattr(workspace, "_run_folders", [])
+    own = workspace.run_folder(spark, "own")
+    other = own + "-other"
+    for folder in (own, other):
+        workspace.mkdirs(spark, folder)
+    assert workspace.remove_run_folders(spark) == 1
+    assert not workspace.exists(spark, own) and workspace.exists(spark, other)
