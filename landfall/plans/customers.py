@@ -170,67 +170,117 @@ def rec_type(v: DataFrame) -> str:
 # ---------------------------------------------------------------------------- SCD2
 
 HISTORY_COLUMNS = ["id", "version", *VALUES, "valid_from", "valid_to", "is_current"]
+#: The stored history also keeps the line that opened a row: with the time it gives the row's
+#: place among deliveries.
+STORED_HISTORY = [*HISTORY_COLUMNS, "line_id"]
 
 
 def _versions_to_history(v: DataFrame) -> DataFrame:
-    """Collapse ranked versions (id, delivered_at, line_id, values) into validity rows:
-    a version opens a row only when its values differ from the open row."""
-    order = [F.col("delivered_at").asc_nulls_first(), F.col("line_id").asc_nulls_first()]
-    w = Window.partitionBy("id").orderBy(*order)
+    """Collapse ranked versions (id, delivered_at, line_id, values, base) into validity rows:
+    a version opens a row only when its values differ from the open row. Numbers count from
+    the smallest ``base`` of the id."""
+    w = Window.partitionBy("id").orderBy(F.col("delivered_at").asc_nulls_first(),
+                                         F.col("line_id").asc_nulls_first())
     rec = F.struct(*VALUES)
     opened = (v.withColumn("_prev", F.lag(rec).over(w))
-              .where(F.col("_prev").isNull() | basic.null_safe_differs(rec, F.col("_prev")))
-              .drop("_prev"))
-    w2 = Window.partitionBy("id").orderBy(*order)
+              .withColumn("_base", F.min("base").over(Window.partitionBy("id")))
+              .where(F.col("_prev").isNull() | basic.null_safe_differs(rec, F.col("_prev"))))
     return (opened
-            .withColumn("version", F.row_number().over(w2).cast("int"))
+            .withColumn("version", (F.row_number().over(w) + F.col("_base") - 1).cast("int"))
             .withColumn("valid_from", F.col("delivered_at"))
-            .withColumn("valid_to", F.lead("delivered_at").over(w2))
-            .withColumn("is_current", F.lead(F.lit(1)).over(w2).isNull())
-            .select(*HISTORY_COLUMNS))
-
-
-def scd2_initial(master: DataFrame, delivered: DataFrame) -> DataFrame:
-    return _versions_to_history(_ranked_versions(master, delivered))
-
-
-def scd2_apply(history: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Apply later deliveries to a history table: closed rows are kept as they are;
-    each id's open row is closed when a newer differing version arrives."""
-    closed = history.where(~F.col("is_current"))
-    open_rows = history.where(F.col("is_current"))
-    seed = open_rows.select("id", F.col("valid_from").alias("delivered_at"),
-                            F.lit(None).cast("long").alias("line_id"), *VALUES,
-                            F.col("version").alias("_base"))
-    new = delivered.select("id", "delivered_at", "line_id", *VALUES,
-                           F.lit(None).cast("int").alias("_base"))
-    merged = seed.unionByName(new)
-    # Versions continue from the open row's number; ids new to the history start at 1.
-    base_version = merged.groupBy("id").agg(F.max("_base").alias("_b"))
-    rebuilt = _versions_to_history(merged.drop("_base")).join(base_version, "id", "left")
-    renumbered = rebuilt.withColumn(
-        "version", (F.col("version") + F.coalesce(F.col("_b"), F.lit(1)) - 1).cast("int")).drop("_b")
-    return closed.unionByName(renumbered)
+            .withColumn("valid_to", F.lead("delivered_at").over(w))
+            .withColumn("is_current", F.lead(F.lit(1)).over(w).isNull()))
+
+
+def history_changes(history: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The history rows that ``delivered`` versions make anew, with ``late``.
+
+    An id's versions after its open row close that row and add others; its closed rows stay.
+    A version from before the open row that differs from the row then valid is late: all rows
+    of that id are made anew. Versions that say what the history says already do nothing.
+    """
+    rec = F.struct(*VALUES)
+    new = delivered.select("id", "delivered_at", "line_id", *VALUES, F.lit(1).alias("base"),
+                           F.lit(False).alias("_stored"), F.lit(False).alias("_open"))
+    old = history.join(new.select("id").distinct(), "id", "left_semi").select(
+        "id", F.col("valid_from").alias("delivered_at"), "line_id", *VALUES,
+        F.col("version").alias("base"), F.lit(True).alias("_stored"),
+        F.col("is_current").alias("_open"))
+    whole = Window.partitionBy("id")
+    w = whole.orderBy(F.col("delivered_at").asc_nulls_first(), F.col("line_id").asc_nulls_first(),
+                      F.col("_stored").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    held = F.last(F.when(F.col("_stored"), rec), ignorenulls=True).over(w)
+    walked = (old.unionByName(new).withColumn("_held", held)
+              .withColumn("_known", F.max("_stored").over(whole))
+              .withColumn("_after", F.max("_open").over(w) | ~F.col("_known")))
+    walked = walked.withColumn("late", F.max(
+        ~F.col("_after") & (F.col("_held").isNull() | basic.null_safe_differs(rec, F.col("_held")))
+    ).over(whole))
+    # New versions carry the number of the row that they follow.
+    base = F.when(F.col("_stored") | ~F.col("_known"), F.col("base"))
+    return _versions_to_history(
+        walked.where("late or _after").withColumn("base", F.when(F.col("late"), 1).otherwise(base))
+    ).select(*STORED_HISTORY, "late")
+
+
+def apply_deliveries(spark: SparkSession, delivered: DataFrame, name: str) -> None:
+    """Bring the customer history ``name`` up to date with ``delivered`` versions, creating it
+    if absent.
+
+    Closed rows are stored apart from open ones. An update appends the rows that it closes,
+    writes the open rows anew, and then shows both by replacing the view ``name`` in one
+    catalog step; a stopped update is invisible, and one repeated changes nothing. Only a late
+    delivery, which falls between closed rows, has the closed rows written anew. A late
+    delivery can't bring back a confirmation that opened no row at its time.
+    """
+    known = spark.catalog.tableExists(name)
+    run = workspace.run_folder(spark, "customer-history")
+    if known:
+        kept = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        closed, update = kept["history.closed"], int(kept["history.update"]) + 1
+        history = spark.read.table(name)
+    else:
+        closed, update = f"{run}/closed", 0
+        history = spark.createDataFrame([], (
+            "id int, version int, custfname string, custlname string, custage smallint, "
+            "custprofession string, valid_from timestamp_ntz, valid_to timestamp_ntz, "
+            "is_current boolean, line_id bigint"))
+    history_changes(history, delivered).write.parquet(f"{run}/changes")
+    changes = spark.read.parquet(f"{run}/changes")
+    ids = changes.select("id").distinct()
+    now_closed = changes.where(~F.col("is_current"))
+    if not changes.where("late").isEmpty():
+        late = changes.where("late").select("id").distinct()
+        now_closed = history.where(~F.col("is_current")).join(late, "id", "left_anti").unionByName(
+            now_closed.drop("late"))
+        closed = f"{run}/closed"
+    now_closed.select(*STORED_HISTORY).write.mode("overwrite").parquet(f"{closed}/applied={update}")
+    history.where("is_current").join(ids, "id", "left_anti").unionByName(
+        changes.where("is_current").drop("late")).select(*STORED_HISTORY).write.parquet(f"{run}/open")
+    columns = ", ".join(STORED_HISTORY)
+    spark.sql(f"""
+        CREATE OR REPLACE VIEW {name}
+        TBLPROPERTIES ('history.closed' = '{closed}', 'history.update' = '{update}') AS
+        SELECT {columns} FROM parquet.`{closed}` WHERE applied <= {update}
+        UNION ALL SELECT {columns} FROM parquet.`{run}/open`""")
 
 
 def customer_scd2_history(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
-    """Each customer's change history as validity intervals, written as a table.
+    """Each customer's change history as validity intervals, kept as a table.
 
-    The table is first built from the customer table and the full extract, then the
-    daily deliveries are applied to it: they close open rows and never rewrite closed
-    ones."""
+    The customer table and the full extract come first, then the daily deliveries close open
+    rows. With an existing ``table``, only what is new to it changes it."""
     master = master_versions(feeds.cust_master(spark, base))
     delivered = delivered_versions(feeds.cust_feed(spark, base))
-    root = workspace.run_folder(spark, "scd2")
-    db = tables.ensure_database(spark, workspace.unique_name("landfall_h_"), root)
-    initial_name = f"`{db}`.customer_history_initial"
-    scd2_initial(master, delivered.where(F.col("file_name") == "custs")) \
-        .write.mode("overwrite").saveAsTable(initial_name)
-    final = scd2_apply(spark.read.table(initial_name),
-                       delivered.where(F.col("file_name") != "custs"))
-    table = table or f"`{db}`.customer_history"
-    final.write.mode("overwrite").saveAsTable(table)
-    return spark.read.table(table)
+    if table is None:
+        db = tables.ensure_database(spark, workspace.unique_name("landfall_h_"),
+                                    workspace.run_folder(spark, "scd2"))
+        table = f"`{db}`.customer_history"
+    if not spark.catalog.tableExists(table):
+        apply_deliveries(spark, _ranked_versions(
+            master, delivered.where(F.col("file_name") == "custs")), table)
+    apply_deliveries(spark, delivered.where(F.col("file_name") != "custs"), table)
+    return spark.read.table(table).select(*HISTORY_COLUMNS)
 
 
 # ------------------------------------------------------------------------ merge / upsert

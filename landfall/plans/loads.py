@@ -8,7 +8,7 @@ per date.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import schemas, workspace
@@ -35,35 +35,34 @@ LOG_COLUMNS = ["entry_id", "run_id", "job", "load_dt", "step", "status", "logged
 
 
 def resume_loads(spark: SparkSession, lines: DataFrame, log_table: str, table: str,
-                 location: str, job: str = "transactions_resume") -> DataFrame:
-    """Load every landed batch whose load never completed according to ``log_table``,
-    each replacing its own partition, then log those dates as done. Returns the dates
-    loaded (empty when there was nothing to resume)."""
+                 location: str, job: str = "transactions_resume", dates_per_step: int = 8
+                 ) -> DataFrame:
+    """Load every landed batch whose load never completed according to ``log_table``, in date
+    order. Returns the dates loaded (empty when there was nothing to resume).
+
+    Each step replaces the partitions of ``dates_per_step`` dates in one job and logs them as
+    done, so a stopped resume goes on from there. With 1, every date is logged by itself, at the
+    price of a job each."""
     log = monitoring.distinct_entries(spark.read.table(log_table))
     done = monitoring.done_dates(log).where(F.col("done")).select(
         F.col("load_dt").alias("batch_dt"))
-    todo = lines.join(done, "batch_dt", "left_anti")
-    dates = todo.select(F.col("batch_dt").alias("load_dt")).distinct().orderBy("load_dt")
-    loaded = [r[0] for r in dates.collect()]
-    if not loaded:
-        return spark.createDataFrame([], "load_dt string")
-    tables.external_partition_append(spark, history_rows_of(todo), table, location,
-                                     replace=True, many_dates=True)
-    ids = log.agg(F.max("entry_id").alias("e"), F.max("run_id").alias("r")).first()
-    base_e, base_r = (ids["e"] or 0), (ids["r"] or 0)
-    now = F.current_timestamp()
-    d = spark.createDataFrame([(x,) for x in loaded], "load_dt string").withColumn(
-        "_i", F.row_number().over(Window.orderBy("load_dt")))
-    entries = d.select(
-        F.explode(F.array(F.lit("load"), F.lit("insert"))).alias("step"), "load_dt", "_i")
-    entries = entries.select(
-        (F.lit(base_e) + F.col("_i") * 2 - F.when(F.col("step") == "load", 1).otherwise(0))
-        .cast("bigint").alias("entry_id"),
-        (F.lit(base_r) + F.col("_i")).cast("bigint").alias("run_id"),
-        F.lit(job).alias("job"), "load_dt", "step", F.lit("ok").alias("status"),
-        now.alias("logged_at"), F.lit("resumed load").alias("message"))
-    entries.select(*LOG_COLUMNS).write.mode("append").insertInto(log_table)
-    return spark.createDataFrame([(x,) for x in loaded], "load_dt string")
+    dates = lines.select("batch_dt").distinct().join(done, "batch_dt", "left_anti")
+    todo = sorted(r[0] for r in dates.where("batch_dt is not null").collect())
+    last = log.agg(F.max("entry_id"), F.max("run_id")).first()
+    entry, run = last[0] or 0, last[1] or 0
+    for at in range(0, len(todo), dates_per_step):
+        step = todo[at:at + dates_per_step]
+        tables.external_partition_append(
+            spark, history_rows_of(lines.where(F.col("batch_dt").isin(step))), table, location,
+            replace=True, many_dates=True)
+        rows = [(entry + 2 * i + k, run + i, job, day, part, "ok", "resumed load")
+                for i, day in enumerate(step, at + 1) for k, part in ((-1, "load"), (0, "insert"))]
+        spark.createDataFrame(
+            rows, "entry_id long, run_id long, job string, load_dt string, step string, "
+                  "status string, message string").withColumn(
+            "logged_at", F.current_timestamp()).select(*LOG_COLUMNS).coalesce(1).write.mode(
+            "append").insertInto(log_table)
+    return spark.createDataFrame([(day,) for day in todo], "load_dt string")
 
 
 def batch_reconciliation(spark: SparkSession, lines: DataFrame, table: str) -> DataFrame:

@@ -50,13 +50,25 @@ def publish_partitioned_version(spark: SparkSession, df: DataFrame, name: str,
 
     The new contents are written as a fresh versioned table; only when that write has
     completed is the view ``name`` re-pointed to it, so readers see either the old or
-    the new table, never a half-written one. Earlier versions stay readable until a
-    retention job drops them.
+    the new table, never a half-written one. Earlier versions stay readable.
+
+    If ``name`` is still a plain table, it is first renamed to become the earliest version.
+    Readers that come between these two catalog steps find no table, never a partial one.
     """
     version = workspace.unique_name(name.split(".")[-1] + "__v_")
     target = f"`{versions_db}`.`{version}`"
     table_overwrite_partitioned(df, target, by)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {target}")
+    show = f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {target}"
+    if table_exists(spark, name) and spark.catalog.getTable(name).tableType != "VIEW":
+        first = ".".join([*name.split(".")[:-1], workspace.unique_name("first_version_")])
+        spark.sql(f"ALTER TABLE {name} RENAME TO {first}")
+        try:
+            spark.sql(show)
+        except Exception:
+            spark.sql(f"ALTER TABLE {first} RENAME TO {name}")
+            raise
+    else:
+        spark.sql(show)
     return target
 
 

@@ -2,18 +2,20 @@
 
 Every job reads a folder of landed files as a stream, keeps its progress in a
 checkpoint folder, and writes so that a micro-batch replayed after a failure changes
-nothing: the file sink commits through its own log, and ``foreachBatch`` writers put
-each batch under a folder named by its batch id, replacing it when replayed.
+nothing: each batch is written under a folder named by its batch id, which a replay replaces
+or takes up again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from landfall import schemas, workspace
 from landfall.functions import records
 from landfall.plans import customers as cust_plans
+from landfall.sinks import tables
 
 TXN_FEED_SCHEMA = "line_id bigint, batch_dt string, landed_at timestamp_ntz, line string"
 CUST_FEED_SCHEMA = ("line_id bigint, file_name string, line_no int, "
@@ -31,34 +33,49 @@ def file_stream(spark: SparkSession, source: str, schema: str, files_per_trigger
             .parquet(source))
 
 
-def run_to_end(query) -> None:
-    """Process everything that has landed, then stop."""
+def run_to_end(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Process everything that has landed, then stop. Keys seen so far are kept by RocksDB, on
+    the executors' disks rather than in their memory."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     try:
-        query.processAllAvailable()
+        query = writer.trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
     finally:
-        query.stop()
+        spark.conf.set(setting, before)
 
 
 # ------------------------------------------------------------------------ ingest
 
-def txn_ingest(spark: SparkSession, source: str, location: str, checkpoint: str) -> None:
+def txn_ingest(spark: SparkSession, source: str, table: str, location: str, checkpoint: str,
+               files_per_trigger: int = 1) -> None:
     """Decode landed transaction lines and append them to the history by batch date.
 
-    The file sink commits each micro-batch in its metadata log, so a restart resumes
-    from the checkpoint and a retried batch is never visible twice."""
-    s = file_stream(spark, source, TXN_FEED_SCHEMA)
+    The history is the one that the daily loads append to. A micro-batch is written beside
+    the checkpoint first and its finished files are then moved into the partitions. A repeated
+    micro-batch moves what is left of those same files, so no line is lost or doubled."""
+    tables.ensure_history_table(spark, table, location)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        written = f"{checkpoint}/written/{batch_id}"
+        if not workspace.exists(spark, f"{written}/_SUCCESS"):
+            (batch.hint("rebalance", "load_dt").write.mode("overwrite").partitionBy("load_dt")
+             .option("lineSep", "\n").text(written))
+        for folder in workspace.list_dirs(spark, written):
+            for name in workspace.data_files(spark, f"{written}/{folder}"):
+                workspace.rename(spark, f"{written}/{folder}/{name}", f"{location}/{folder}/{name}")
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+        spark.catalog.refreshTable(table)
+
+    s = file_stream(spark, source, TXN_FEED_SCHEMA, files_per_trigger)
     rows = records.decode_transactions(s, "line", ["batch_dt"]).withColumnRenamed(
         "batch_dt", "load_dt")
     out = rows.select(records.history_text().alias("value"), "load_dt")
-    q = (out.writeStream.format("text").option("lineSep", "\n").partitionBy("load_dt")
-         .option("checkpointLocation", checkpoint).outputMode("append").start(location))
-    run_to_end(q)
-
-
-def read_ingested(spark: SparkSession, location: str) -> DataFrame:
-    t = spark.read.schema("value string, load_dt string").option("lineSep", "\n").text(location)
-    return records.decode_transactions(t, "value", ["load_dt"]).select(
-        *schemas.TRANSACTION_FIELDS, "load_dt")
+    run_to_end(spark, out.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint))
 
 
 # -------------------------------------------------------------- daily aggregates
@@ -72,13 +89,13 @@ def _normalized_rows(typed: DataFrame) -> DataFrame:
 
 
 def daily_spend(spark: SparkSession, source: str, out: str, checkpoint: str,
-                lateness: str = "90 days") -> None:
+                lateness: str = "90 days", files_per_trigger: int = 1) -> None:
     """Running daily sales per category; purchases up to ``lateness`` behind the latest
     purchase date seen are accepted, older state is evicted by the watermark.
 
     Each micro-batch emits the groups it changed (update mode); they are written under
     the batch's id, and the result table is the newest version of every group."""
-    s = file_stream(spark, source, TXN_FEED_SCHEMA)
+    s = file_stream(spark, source, TXN_FEED_SCHEMA, files_per_trigger)
     typed = records.decode_transactions(s, "line", [])
     rows = _normalized_rows(typed).where(F.col("txnno").isNotNull()
                                          & F.col("txn_date").isNotNull())
@@ -91,9 +108,8 @@ def daily_spend(spark: SparkSession, source: str, out: str, checkpoint: str,
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .parquet(f"{out}/updates/batch_id={batch_id}"))
 
-    q = (agg.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).start())
-    run_to_end(q)
+    run_to_end(spark, agg.writeStream.outputMode("update").foreachBatch(write)
+               .option("checkpointLocation", checkpoint))
 
 
 def read_daily_spend(spark: SparkSession, out: str) -> DataFrame:
@@ -123,9 +139,8 @@ def earliest_per_key(df: DataFrame, key: str, order: list[str], out: str,
         (batch.select(key, "_first.*").withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
 
-    q = (agg.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).start())
-    run_to_end(q)
+    run_to_end(df.sparkSession, agg.writeStream.outputMode("update").foreachBatch(write)
+               .option("checkpointLocation", checkpoint))
 
 
 def read_earliest(spark: SparkSession, out: str, key: str, columns: list[str]) -> DataFrame:
@@ -139,9 +154,10 @@ def read_earliest(spark: SparkSession, out: str, key: str, columns: list[str]) -
 DEDUP_COLUMNS = ["line_id", "batch_dt", "landed_at", *schemas.TRANSACTION_FIELDS]
 
 
-def txn_dedup(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
+def txn_dedup(spark: SparkSession, source: str, out: str, checkpoint: str,
+              files_per_trigger: int = 1) -> None:
     """Drop re-sent transactions: only the first line of each transaction number."""
-    s = file_stream(spark, source, TXN_FEED_SCHEMA)
+    s = file_stream(spark, source, TXN_FEED_SCHEMA, files_per_trigger)
     typed = records.decode_transactions(s, "line", ["line_id", "batch_dt", "landed_at"]) \
         .where(F.col("txnno").isNotNull())
     earliest_per_key(typed.select(*DEDUP_COLUMNS), "txnno", ["landed_at", "line_id"],
@@ -155,9 +171,10 @@ def read_dedup(spark: SparkSession, out: str) -> DataFrame:
 ARRIVAL_COLUMNS = ["name", "nominal_date", "arrived_at", "is_dir", "on_time"]
 
 
-def arrival_monitor(spark: SparkSession, source: str, out: str, checkpoint: str) -> None:
+def arrival_monitor(spark: SparkSession, source: str, out: str, checkpoint: str,
+                    files_per_trigger: int = 1) -> None:
     """Report each daily customer file once, as it first appears in the inbound area."""
-    s = file_stream(spark, source, LANDING_SCHEMA)
+    s = file_stream(spark, source, LANDING_SCHEMA, files_per_trigger)
     nominal = records.daily_file_date("name")
     daily = s.where(F.col("area") == "inbound").select(
         "name", F.col("modified_at").alias("arrived_at"), "object_id", "is_dir",
@@ -210,7 +227,8 @@ ROWS_PER_BUCKET = 1_000_000
 
 
 def customer_merge_stream(spark: SparkSession, source: str, master: DataFrame, out: str,
-                          checkpoint: str, buckets: int | None = None) -> None:
+                          checkpoint: str, buckets: int | None = None,
+                          files_per_trigger: int = 1) -> None:
     """Merge landed customer lines into the customer table micro-batch by micro-batch.
 
     The table is kept in ``buckets`` hash buckets of id. A micro-batch rewrites only the
@@ -276,9 +294,8 @@ def customer_merge_stream(spark: SparkSession, source: str, master: DataFrame, o
         manifest.update({b: f"{folder}/_b={b}" for b in touched})
         _commit(spark, out, batch_id, manifest)
 
-    s = file_stream(spark, source, CUST_FEED_SCHEMA)
-    q = (s.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).start())
-    run_to_end(q)
+    s = file_stream(spark, source, CUST_FEED_SCHEMA, files_per_trigger)
+    run_to_end(spark, s.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
 
 
 def read_merged(spark: SparkSession, out: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from landfall import workspace
 from landfall.plans import customers, jobs, loads, pipelines
 from landfall.sinks import tables
@@ -45,3 +47,26 @@ def test_rebuild_twice_gives_same_rows(spark, data_dir):
     loads.rebuild_history(spark, lines, table, location)
     assert n1 == pipelines.history_rows(spark, table).count() == lines.count()
     assert workspace.exists(spark, f"{location}/load_dt=2024-03-05")
+
+
+def test_a_stopped_resume_goes_on_where_it_was(spark, monkeypatch):
+    area = jobs.RunArea(spark, "resume-stopped")
+    log_table, table, location = area.table("log"), area.table("history"), f"{area.root}/history"
+    spark.createDataFrame([], "entry_id long, run_id long, job string, load_dt string, step string, "
+                              "status string, logged_at timestamp, message string").write.saveAsTable(log_table)
+    days = [f"2024-03-0{i}" for i in range(1, 5)]
+    lines = spark.createDataFrame([(d, "1,x") for d in days], "batch_dt string, line string")
+    append, calls = tables.external_partition_append, []
+
+    def stops_at_third(*args, **kw):
+        calls.append(1)
+        if len(calls) == 3:
+            raise OSError("stopped")
+        append(*args, **kw)
+
+    monkeypatch.setattr(tables, "external_partition_append", stops_at_third)
+    with pytest.raises(OSError):
+        loads.resume_loads(spark, lines, log_table, table, location, dates_per_step=1)
+    rest = loads.resume_loads(spark, lines, log_table, table, location, dates_per_step=1)
+    assert [r[0] for r in rest.collect()] == days[2:]
+    assert pipelines.history_rows(spark, table).count() == 4

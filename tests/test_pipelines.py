@@ -236,3 +236,13 @@ def test_stamped_export_names(spark, scratch):
     assert file_sinks.stamped_path(scratch, "x_", RUN_TS).endswith("/x_20240305140787")
     with pytest.raises(ValueError):
         file_sinks.stamped_path(scratch, "x_", RUN_TS, "hour")
+
+
+def test_merge_replaces_an_existing_table(spark, db):
+    df = spark.createDataFrame([(1, "a", "b", "c", 3)], "id int, custfname string, "
+                               "custlname string, custprofession string, custage smallint")
+    name = f"{db}.existing_customers"
+    tables.table_overwrite(df, name)
+    for copies in (df.union(df), df.union(df).union(df)):
+        tables.publish_partitioned_version(spark, copies, name, "custage", db)
+        assert spark.read.table(name).count() == copies.count()
