@@ -4,13 +4,34 @@ from __future__ import annotations
 
 import os
 
-from landfall.__main__ import _jobs, main
+import pytest
+
+from landfall.__main__ import _file_jobs, _jobs, file_job_arguments, main
 
 
 def test_cli_lists_and_runs(spark, data_dir, scratch, capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
-    assert "daily_kpi_report" in listed and len(listed) == len(_jobs())
+    assert "daily_kpi_report" in listed and len(listed) == len(_jobs()) + len(_file_jobs())
     out = os.path.join(scratch, "kpi")
     assert main(["landing_decoys", "--base", os.path.join(data_dir, "sf0.01"), "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_file_job_runs_with_its_paths(spark, scratch, capsys):
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/part", "w") as fh:
+        fh.write('1, Ann ,"O""Neil",30,Pilot,more\n')  # a made-up customer
+    assert main(["copy_and_reconcile", "--set", f"src={scratch}/in", "--set", f"out={scratch}/out",
+                 "--set", "run_ts=2024-03-05T14:07:09.876"]) == 0
+    assert "custdata_20240305140787" in capsys.readouterr().out
+    assert os.listdir(f"{scratch}/out") == ["custdata_20240305140787"]
+
+
+def test_file_job_arguments_are_checked():
+    load = _file_jobs()["transactions_daily_load"]
+    paths = [f"{n}=x" for n in ("src", "staging", "staging_root", "table", "location")]
+    assert file_job_arguments(load, [*paths, "replace=true"])["replace"] is True
+    for wrong in (paths[1:], [*paths, "replace=maybe"], [*paths, "colour=red"], [*paths, "src"]):
+        with pytest.raises(ValueError):
+            file_job_arguments(load, wrong)
