@@ -16,9 +16,7 @@ from landfall.llm.queries import vocabulary
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without a letter and those in which no language has half of the words."""
-    found = language.identify(docs, language.fit(docs))
-    good = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5))
-    return docs.join(good.select("doc_id"), "doc_id", "left_semi")
+    return language.in_known_language(docs, least=0.5)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,12 +27,7 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 def first_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages of 50 words that an earlier document has. Documents without any keep their
     text as it is; those with nothing left go."""
-    cut = repeats.without_repeats(docs, window=50).where("n_removed > 0").select(
-        "doc_id", F.col("kept").alias("_kept"))
-    text = F.coalesce("_kept", "text")
-    return docs.join(cut, "doc_id", "left").where("_kept is null or _kept <> ''").withColumns(
-        {"text": text, "n_chars": F.when(F.col("_kept").isNull(), F.col("n_chars")).otherwise(
-            F.length("_kept").cast("long"))}).select(docs.columns)
+    return repeats.cut_repeats(docs, window=50)
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

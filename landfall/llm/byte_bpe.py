@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.frames import map_rows
+
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -140,7 +142,8 @@ def encode_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """``doc_id``, ``token_ids`` (binary: little-endian unsigned 32-bit integers) and
     ``decoded`` (the bytes those ids stand for) of every whole ``text``.
 
-    A null text counts as empty and has no tokens. Columns other than ``doc_id`` and
+    A null text counts as empty and has no tokens. Every row gives one row, also those with a
+    null or repeated id. Columns other than ``doc_id`` and
     ``text`` are ignored. The rank file is read by the driver alone; a vocabulary is a few
     MB, whatever the corpus.
     """
@@ -155,9 +158,7 @@ def encode_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
                 yield pd.DataFrame({"doc_id": part["doc_id"], "token_ids": ids,
                                     "decoded": [codec.decode(i) for i in ids]})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id {kind}, token_ids binary, decoded binary")
+    return map_rows(docs.select("doc_id", "text"), "doc_id", run, "token_ids binary, decoded binary")
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:

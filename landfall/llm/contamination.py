@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import durable
+from landfall.llm.frames import durable, row_key, with_key
 
 #: Item shingles that are sent to every executor at most (16 MB); beyond, both sides shuffle.
 BROADCAST_ROWS = 1_000_000
@@ -38,8 +38,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 5,
     that holds at least ``least`` of the distinct shingles of a benchmark item.
 
     Items and documents of fewer than ``size`` words, null texts included, match nothing.
-    Rows without an id are left out. Repeated items are matched one by one. Columns other than the ids and
-    ``text`` are ignored.
+    Rows without an id are left out; rows with the same ``doc_id``, or the same ``item_id``
+    and size, count as one. Columns other than the ids and ``text`` are ignored.
     """
     items = durable(_shingles(benchmark.select("item_id", "text").where("item_id is not null"), size)
                     .select("item_id", F.array_sort(F.array_distinct("shingles")).alias("all"))
@@ -72,5 +72,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, size: int = 5,
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, all columns kept, that hold no benchmark item."""
-    return docs.join(contaminated(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti")
+    """The documents, all columns kept, that hold no benchmark item. Rows with a null or repeated
+    id are judged one by one."""
+    found = contaminated(docs.select(row_key().alias("doc_id"), "text"), benchmark)
+    return with_key(docs).join(
+        found.select(F.col("doc_id").alias("row")).distinct(), "row", "left_anti").select("doc.*")

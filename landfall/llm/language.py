@@ -7,14 +7,16 @@ proportions, and a penalty on the likelihood for each language decides how many
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.frames import is_held_out
+
 #: Trigrams are counted by hash. With the number of languages, this bounds the model's size.
 BUCKETS = 1 << 15
 #: Most languages that one document may mix.
@@ -136,56 +138,68 @@ def proportions(scores: list[np.ndarray]) -> np.ndarray:
     return best.T
 
 
-def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
-    """``doc_id``, ``lang_pred``, ``score`` (that language's share of the words) and
-    ``proportions`` (a map of the selected languages) for every whole ``text``.
-
-    A text that is null or has no letter is ``und`` with score 0. Equal shares go to the
-    language that comes first by name. Columns other than ``doc_id`` and ``text`` are ignored.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def language_of(spark: SparkSession, model: tuple[list[str], np.ndarray]) -> Callable:
+    """A function for text columns. It gives a struct of ``lang_pred``, ``score`` (that
+    language's share of the words) and ``proportions`` (a map of the selected languages)."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def flush(ids: list, scores: list, langs: list[str]) -> pd.DataFrame:
+    def flush(scores: list, langs: list[str]) -> list[tuple]:
         known = [s for s in scores if s is not None]
         shares = iter(proportions(known)) if known else iter(())
         rows = []
-        for doc, s in zip(ids, scores):
+        for s in scores:
             if s is None:
-                rows.append((doc, UNKNOWN, 0.0, {}))
+                rows.append((UNKNOWN, 0.0, {}))
             else:
                 share = next(shares)
                 top = int(share.argmax())
-                rows.append((doc, langs[top], min(1.0, float(share[top])),
+                rows.append((langs[top], min(1.0, float(share[top])),
                              {langs[i]: float(share[i]) for i in np.flatnonzero(share)}))
-        return pd.DataFrame(rows, columns=["doc_id", "lang_pred", "score", "proportions"])
+        return rows
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double, proportions map<string,double>")
+    def of(texts: pd.Series) -> pd.DataFrame:
         langs, logp = shared.value
-        for batch in batches:
-            ids, scores, words = [], [], 0
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                found = []
-                for part in _parts(text or "") if langs else ():
-                    bucket, first = trigrams(part)
-                    if len(first):
-                        found.append(np.add.reduceat(logp[bucket], first, axis=0))
-                ids.append(doc)
-                scores.append(np.concatenate(found) if found else None)
-                words += sum(map(len, found))
-                if words > BLOCK:
-                    yield flush(ids, scores, langs)
-                    ids, scores, words = [], [], 0
-            if ids:
-                yield flush(ids, scores, langs)
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
-        run, f"doc_id {kind}, lang_pred string, score double, proportions map<string,double>")
-
-
-def is_held_out(modulus: int, remainder: int):
-    """Whether a document is kept from learning, by the checksum of its id."""
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus == remainder
+        rows, scores, words = [], [], 0
+        for text in texts:
+            found = []
+            for part in _parts(text or "") if langs else ():
+                bucket, first = trigrams(part)
+                if len(first):
+                    found.append(np.add.reduceat(logp[bucket], first, axis=0))
+            scores.append(np.concatenate(found) if found else None)
+            words += sum(map(len, found))
+            if words > BLOCK:
+                rows += flush(scores, langs)
+                scores, words = [], 0
+        rows += flush(scores, langs)
+        return pd.DataFrame(rows, columns=["lang_pred", "score", "proportions"])
+
+    # Else the optimiser would run it once for a filter and once more for the result.
+    return of.asNondeterministic()
+
+
+def identify(docs: DataFrame, model: tuple[list[str], np.ndarray]) -> DataFrame:
+    """``doc_id``, ``lang_pred``, ``score`` and ``proportions`` of every whole ``text``.
+
+    A text that is null or has no letter is ``und`` with score 0. Equal shares go to the
+    language that comes first by name. Every row gives one row, also those with a null or
+    repeated id. Columns other than ``doc_id`` and ``text`` are ignored.
+    """
+    found = language_of(docs.sparkSession, model)("text")
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def in_known_language(docs: DataFrame, least: float) -> DataFrame:
+    """The documents, all columns kept, in which one language has at least ``least`` of the
+    words. Those without a letter go. Learns from the documents' own ``lang``; if none has one,
+    nothing can be told and all stay."""
+    model = fit(docs)
+    if not model[0]:
+        return docs
+    found = language_of(docs.sparkSession, model)("text")
+    return docs.select(F.struct("*").alias("doc"), found.alias("found")).where(
+        (F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= least)).select("doc.*")
 
 
 def predicted_languages(docs: DataFrame) -> DataFrame:

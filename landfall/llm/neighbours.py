@@ -108,10 +108,13 @@ def nearest(vectors: DataFrame, every: int, k: int) -> DataFrame:
     the ``k`` nearest vectors found for each vector whose id is divisible by ``every``.
 
     A query's own row is no candidate. Ties go to the smaller ``vec_id``. Vectors that are
-    null, zero or hold null or non-finite components take no part. All vectors have the
-    same length. Other columns are ignored.
+    null, zero or hold null or non-finite components take no part, nor do those without an id
+    or of another length than most. Rows with the same id are candidates one by one, but never
+    for their own id. Other columns are ignored.
     """
     good = durable(usable(vectors))
+    length = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    good = good.where(F.size("embedding") == (length["n"] if length else 0))
     count = good.count()
     schema = "query_id long, rank int, vec_id long, score double"
     if count < 2:

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall.llm.frames import is_held_out, map_rows
 from landfall.llm.wordhash import window_hashes, word_hashes
 
 #: Words in a passage.
@@ -125,7 +126,8 @@ def train(bags: list[np.ndarray], label: np.ndarray) -> dict[str, np.ndarray]:
 
 def fit(labelled: DataFrame) -> dict[str, np.ndarray]:
     """Learns from ``text`` and ``quality`` (0 or 1) of at most ``SAMPLE`` documents, picked by
-    a hash of their id. Rows without a label are left out."""
+    a hash of their id. Rows without a label or an id are left out. Without any labelled
+    document every score is 0.5."""
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
         return pd.Series([passages(t).tobytes() for t in texts])
@@ -135,14 +137,17 @@ def fit(labelled: DataFrame) -> dict[str, np.ndarray]:
     rows = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "doc_id", "quality", encoded("text").alias("x")).toPandas().sort_values("doc_id")
     if not len(rows):
-        raise ValueError("there are no labelled documents to learn from")
+        square = np.zeros((HIDDEN, HIDDEN))
+        return {"W": np.zeros((15, HIDDEN)), "V": square, "U": square, "a": square[0], "c": square[0],
+                "b": np.zeros(1), "mean": np.zeros(15), "std": np.ones(15)}
     return train([np.frombuffer(x, np.float32).reshape(-1, 15) for x in rows["x"]],
                  rows["quality"].to_numpy(float))
 
 
 def score(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) of every whole text. Null and empty
-    texts are scored as one empty passage. Other columns are ignored."""
+    texts are scored as one empty passage. Every row gives one row, also those with a null or
+    repeated id. Other columns are ignored."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -154,13 +159,12 @@ def score(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
                 yield pd.DataFrame({"doc_id": part["doc_id"],
                                     "score": forward(np.concatenate(bags), first, shared.value)["score"]})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id {kind}, score double")
+    return map_rows(docs.select("doc_id", "text"), "doc_id", run, "score double")
 
 
 def scored_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
     """Learns from four fifths of the labelled documents and scores all."""
-    held = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    held = is_held_out(5, 0)
     labelled = docs.select("doc_id", "text").where(~held).join(labels.select("doc_id", "quality"), "doc_id")
     return score(docs, fit(labelled)).select(
         "doc_id", held.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))

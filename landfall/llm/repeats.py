@@ -31,6 +31,8 @@ from landfall.llm.wordhash import sliding_min, window_hashes, word_hashes
 MIN_BITS, MAX_BITS = 20, 31
 #: Cells whose bits are packed together.
 BLOCK_BITS = 16
+#: Tells texts apart that have the same id.
+VERSION = "hash(text)"
 
 
 def _representatives(words: np.ndarray, window: int) -> np.ndarray:
@@ -80,6 +82,9 @@ def _candidates(window: int, bits: int, sketch) -> Callable:
         on = sketch.value
         for batch in batches:
             batch = batch.sort_values("doc_id")
+            ids, version = batch["doc_id"].to_numpy(), batch["version"].to_numpy()
+            # Rows with the same id are no earlier documents of each other.
+            order = np.searchsorted(ids, ids)
             first, second, doc, at = [], [], [], []
             for i, text in enumerate(batch["text"]):
                 words = word_hashes(text)
@@ -97,63 +102,80 @@ def _candidates(window: int, bits: int, sketch) -> Callable:
                 "h": np.concatenate(first).view("int64"),
                 "h2": (np.concatenate(second) >> np.uint64(32)).astype("uint32").view("int32"),
                 "i": np.concatenate(doc), "at": np.concatenate(at).astype("int32")})
-            ids = batch["doc_id"].to_numpy()
-            later = rows.groupby(["h", "h2"], sort=False)["i"].transform("min") < rows["i"]
-            yield rows[~later].assign(doc_id=ids[rows["i"][~later]], known=None)[
-                ["doc_id", "h", "h2", "at", "known"]]
+            rows["order"] = order[rows["i"]]
+            later = rows.groupby(["h", "h2"], sort=False)["order"].transform("min") < rows["order"]
+            own = rows["i"][~later]
+            yield rows[~later].assign(doc_id=ids[own], version=version[own], known=None)[
+                ["doc_id", "version", "h", "h2", "at", "known"]]
             known = rows[later].groupby("i")["at"].agg(lambda x: x.to_numpy().tobytes())
             if len(known):
                 own = ids[known.index]
-                yield pd.DataFrame({"doc_id": own, "h": own, "h2": -1, "at": -1,
-                                    "known": known.to_numpy()})
+                yield pd.DataFrame({"doc_id": own, "version": version[known.index], "h": own, "h2": -1,
+                                    "at": -1, "known": known.to_numpy()})
 
     return run
 
 
 def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``starts`` (array) and ``known`` (array of packed 32-bit integers): where
-    windows start that also start in a document with a smaller id."""
+    """``doc_id``, ``version`` (see ``VERSION``), ``starts`` (array) and ``known`` (array of packed
+    32-bit integers): where windows start that also start in a document with a smaller id."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MAX_BITS, max(MIN_BITS, (size // 5).bit_length()))
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, window, bits))
-    found = docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        _candidates(window, bits, sketch), "doc_id long, h long, h2 int, at int, known binary")
+    found = docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long"), F.expr(VERSION).alias("version"), "text").mapInPandas(
+        _candidates(window, bits, sketch), "doc_id long, version int, h long, h2 int, at int, known binary")
     earliest = F.min("doc_id").over(Window.partitionBy("h", "h2"))
     return found.withColumn("earliest", earliest).where(
-        "known is not null or earliest < doc_id").groupBy("doc_id").agg(
+        "known is not null or earliest < doc_id").groupBy("doc_id", "version").agg(
         F.collect_list(F.when(F.col("known").isNull(), F.col("at"))).alias("starts"),
         F.collect_list("known").alias("known"))
 
 
+def _cut(docs: DataFrame, window: int) -> DataFrame:
+    """``doc``, all columns in one, and ``cut``: ``n_words``, ``n_removed`` and ``kept``."""
+    @F.pandas_udf("n_words long, n_removed long, kept string")
+    def cut(texts: pd.Series, starts: pd.Series, known: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, own, packed in zip(texts, starts, known):
+            words = (text or "").encode().split()
+            kept = words
+            if own is not None:
+                at = np.concatenate([np.asarray(own, "int32"), *(np.frombuffer(k, "int32") for k in packed)])
+                change = np.bincount(at, minlength=len(words) + 1) - np.bincount(
+                    at + window, minlength=len(words) + 1)
+                gone = np.cumsum(change)[:len(words)] > 0
+                kept = [w for w, g in zip(words, gone.tolist()) if not g]
+            rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
+        return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
+
+    whole = docs.select(F.col("doc_id").cast("long"), F.expr(VERSION).alias("version"), F.struct("*").alias("doc"))
+    return whole.join(repeated_windows(docs, window), ["doc_id", "version"], "left").select(
+        "doc", cut.asNondeterministic()("doc.text", "starts", "known").alias("cut"))
+
+
 def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the words that are left, joined by
     one space.
 
     Words stand between ASCII white space and are compared unchanged. A word goes if any
-    window that covers it also starts in a document with a smaller ``doc_id``; windows are
-    judged on the input, not on what is left. ``doc_id`` is an integer without nulls or
-    repeats. A null text has no words; a text shorter than a window stays whole. Other
-    columns are ignored.
+    window that covers it also starts in a document with a smaller ``doc_id``, an integer;
+    windows are judged on the input, not on what is left. A null text has no words; a text
+    shorter than a window stays whole. Rows with the same id are judged one by one and take
+    nothing from each other. Rows without an id stay whole, and nothing is cut because of them.
+    Other columns are ignored.
     """
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc, text, starts, known in zip(*(batch[c] for c in batch)):
-                words = (text or "").encode().split()
-                kept = words
-                if starts is not None:
-                    at = np.concatenate([np.asarray(starts, "int32"),
-                                         *(np.frombuffer(k, "int32") for k in known)])
-                    change = np.bincount(at, minlength=len(words) + 1) - np.bincount(
-                        at + window, minlength=len(words) + 1)
-                    gone = np.cumsum(change)[:len(words)] > 0
-                    kept = [w for w, g in zip(words, gone.tolist()) if not g]
-                rows.append((doc, len(words), len(words) - len(kept), b" ".join(kept).decode()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept"])
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.join(repeated_windows(docs, window), "doc_id", "left").mapInPandas(
-        cut, "doc_id long, n_words long, n_removed long, kept string")
+    return _cut(docs.select("doc_id", "text"), window).select("doc.doc_id", "cut.*")
+
+
+def cut_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
+    """The documents, all columns kept, without the words that ``without_repeats`` removes.
+    Documents that lose none keep their text as it is; those with nothing left go."""
+    cut = _cut(docs, window).where("cut.n_removed = 0 or cut.kept <> ''")
+    changed = {"text": F.col("cut.kept"), "n_chars": F.length("cut.kept").cast("long")}
+    return cut.select(*(
+        F.when(F.col("cut.n_removed") > 0, changed[c]).otherwise(F.col("doc")[c]).alias(c)
+        if c in changed else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def repeat_digests(docs: DataFrame, window: int = 50) -> DataFrame:

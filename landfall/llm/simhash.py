@@ -15,7 +15,7 @@ shards, distances over all 64 bits and the triangle inequality do the rest.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.frames import durable
+from landfall.llm.frames import durable, row_key, with_key
 from landfall.llm.links import components
 
 #: Fingerprints that a shard holds on average before more blocks are used.
@@ -57,13 +57,13 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * ones > n, bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (long) of every document."""
+def fingerprint_of(shingle: int) -> Callable:
+    """A function for text columns that gives their fingerprints as signed 64-bit integers."""
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, shingle) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", of("text").alias("fingerprint"))
+    return of
 
 
 def _masks(count: int, max_bits: int) -> list[int]:
@@ -125,27 +125,31 @@ def _leaf_links(fp, at, max_bits):
     later close one follow from the labels, so a group of n gives about n links, not n²/2."""
     label = np.arange(len(at))
     for lo in range(0, len(at), LEAF):
-        rows = np.arange(lo, min(lo + LEAF, len(at)))
-        i, j = np.nonzero(np.bitwise_count(fp[at[rows]][:, None] ^ fp[at[:rows[-1] + 1]]) <= max_bits)
-        i += lo
-        before = j < i
-        i, j = i[before], j[before]
-        while len(i):
-            a, b = label[i], label[j]
-            open_ = a != b
-            if not open_.any():
-                break
-            i, j, a, b = i[open_], j[open_], a[open_], b[open_]
-            high, low = np.maximum(a, b), np.minimum(a, b)
-            high, first = np.unique(high, return_index=True)
-            label[high] = low[first]
-            while (label != label[label]).any():
-                label = label[label]
+        rows = at[lo:lo + LEAF]
+        for left in range(0, lo + len(rows), SHARD_LIMIT):
+            near = np.bitwise_count(fp[rows][:, None] ^ fp[at[left:min(left + SHARD_LIMIT, lo + len(rows))]])
+            i, j = np.nonzero(near <= max_bits)
+            _join_labels(label, i + lo, j + left)
     moved = np.nonzero(label != np.arange(len(at)))[0]
     if len(moved):
         yield at[moved], at[label[moved]]
 
 
+def _join_labels(label: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+    """Gives the positions ``i`` and ``j`` of each pair, and all with their labels, one label."""
+    while True:
+        a, b = label[i], label[j]
+        open_ = a != b
+        if not open_.any():
+            return
+        i, j, a, b = i[open_], j[open_], a[open_], b[open_]
+        high, low = np.maximum(a, b), np.minimum(a, b)
+        high, first = np.unique(high, return_index=True)
+        label[high] = low[first]
+        while (label != label[label]).any():
+            label[:] = label[label]
+
+
 def close_links(nodes: DataFrame, max_bits: int) -> DataFrame:
     """Links ``a``, ``b`` that join the nodes (columns ``node`` and ``fp``, both unique) whose
     fingerprints differ in at most ``max_bits`` bits."""
@@ -172,26 +176,38 @@ def close_links(nodes: DataFrame, max_bits: int) -> DataFrame:
     return shards.groupBy(F.pmod(F.xxhash64("mask", "shard"), F.lit(calls))).applyInPandas(search, "a long, b long")
 
 
+def _grouped(docs: DataFrame, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """``row`` (the key) and ``fingerprint`` of every document, and for each fingerprint its
+    ``root``, the smallest fingerprint reachable. Documents with equal fingerprints are one
+    node, so exact copies cost one row each."""
+    prints = durable(docs.select(row_key().alias("row"), fingerprint_of(shingle)("text").alias("fingerprint")))
+    nodes = durable(prints.select(F.col("fingerprint").alias("node"), F.col("fingerprint").alias("fp")).distinct())
+    roots = components(close_links(nodes, max_bits))
+    return prints, nodes.join(roots, "node", "left").select(
+        F.col("node").alias("fingerprint"), F.coalesce("root", "node").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest
     ``doc_id`` reachable over fingerprints that differ in at most ``max_bits`` bits.
 
-    ``doc_id`` must be an integer without nulls or repeats; other columns than ``text`` are
-    ignored. Null, empty and blank texts have fingerprint zero and link like any other.
-    Documents with equal fingerprints are one node, so exact copies cost one row each.
+    Null, empty and blank texts have fingerprint zero and link like any other. So do rows with
+    a null or repeated id; a group in which no row has an id has a null ``component_id``.
+    Other columns than ``doc_id`` and ``text`` are ignored.
     """
-    prints = durable(fingerprints(docs, shingle))
-    nodes = prints.groupBy(F.col("fingerprint").alias("fp")).agg(
-        F.min("doc_id").cast("long").alias("node"))
-    roots = components(close_links(durable(nodes), max_bits))
-    classes = nodes.join(roots, "node", "left").select(
-        F.col("fp").alias("fingerprint"), F.coalesce("root", "node").alias("component_id"))
-    return prints.join(classes, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
-        "component_id")
+    prints, roots = _grouped(docs, shingle, max_bits)
+    first = prints.groupBy("fingerprint").agg(F.min("row.doc_id").alias("first")).join(roots, "fingerprint")
+    names = first.groupBy("root").agg(F.min("first").alias("component_id"))
+    return prints.join(roots.join(names, "root"), "fingerprint").select(
+        "row.doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
-    """The documents, all columns kept, with the smallest ``doc_id`` of each group alone."""
-    groups = near_duplicates(docs, shingle, max_bits)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """The documents, all columns kept, with one row of each group alone: that of the smallest
+    ``doc_id``, or any if no row of the group has an id."""
+    prints, roots = _grouped(docs, shingle, max_bits)
+    order = F.struct(F.col("row.doc_id").isNull(), "row")
+    first = prints.groupBy("fingerprint").agg(F.min(order).alias("first")).join(roots, "fingerprint")
+    chosen = first.groupBy("root").agg(F.min("first").alias("first")).select("first.row")
+    # Repeated rows have the same key.
+    return with_key(docs).join(chosen, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")

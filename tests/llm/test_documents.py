@@ -148,3 +148,48 @@ def test_languages(spark):
     lambda d: repeats.without_repeats(d), lambda d: language.identify(d, language.fit(d))])
 def test_empty_tables_give_empty_results(docs, run):
     assert run(docs.where(F.lit(False))).count() == 0
+
+
+@pytest.fixture(scope="module")
+def odd(spark):
+    """Made-up rows without an id, with repeated ids, repeated whole, or with large ids."""
+    one, two = " ".join(words(31, 70)), " ".join(words(32, 90))
+    rows = [(None, one), (None, None), (1, one), (1, one), (2, None), (2, two), (3, two), (2**60 + 1, two), (None, two)]
+    return spark.createDataFrame([(i, t, "a", "x", 1) for i, t in rows], SCHEMA).coalesce(1), one, two
+
+
+def test_rows_with_odd_ids_are_judged_one_by_one(odd):
+    docs, one, two = odd
+    groups = simhash.near_duplicates(docs, 4, 4).collect()
+    assert sorted((str(r.doc_id), r.component_id) for r in groups) == sorted(
+        [("None", 1), ("None", 2), ("1", 1), ("1", 1), ("2", 2), ("2", 2), ("3", 2), (str(2**60 + 1), 2), ("None", 2)])
+    nameless = simhash.near_duplicates(docs.where("doc_id is null"), 4, 4).collect()
+    assert [r.component_id for r in nameless] == [None] * 3
+
+    cut = repeats.without_repeats(docs, 50).collect()
+    assert sorted((str(r.doc_id), r.n_words, r.n_removed) for r in cut) == sorted([
+        ("None", 70, 0), ("None", 0, 0), ("1", 70, 0), ("1", 70, 0), ("2", 0, 0), ("2", 90, 0), ("3", 90, 90),
+        (str(2**60 + 1), 90, 90), ("None", 90, 0)])
+
+    found = language.identify(docs, language.fit(docs)).collect()
+    assert sorted((str(r.doc_id), r.lang_pred) for r in found) == sorted(
+        (str(r.doc_id), "a" if r.text else "und") for r in docs.collect())
+
+
+def test_filters_keep_every_column_and_one_row_of_each_group(spark, odd):
+    docs, one, two = odd
+    docs = docs.withColumns({c: F.lit(7) for c in ("row", "doc", "cut", "kept", "found", "version")})
+
+    def left(df):
+        assert df.columns == docs.columns
+        return sorted((str(r.doc_id), r.text or "") for r in df.collect())
+
+    assert left(simhash.without_near_duplicates(docs, 4, 4)) == [("1", one), ("2", ""), ("2", two)]
+    assert left(repeats.cut_repeats(docs, 50)) == sorted(
+        [("1", one), ("1", one), ("2", ""), ("2", two), ("None", ""), ("None", one), ("None", two)])
+    bench = spark.createDataFrame([(1, two), (None, one), (2, None)], "item_id long, text string")
+    assert left(contamination.without_contaminated(docs, bench)) == sorted(
+        [("1", one), ("1", one), ("2", ""), ("None", ""), ("None", one)])
+    assert left(language.in_known_language(docs, 0.5)) == sorted(
+        (str(r.doc_id), r.text) for r in docs.collect() if r.text)
+    assert left(language.in_known_language(docs.withColumn("lang", F.lit(None).cast("string")), 0.5)) == left(docs)

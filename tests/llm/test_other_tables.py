@@ -71,3 +71,11 @@ def test_quality_separates_junk(spark):
     assert np.mean([(s > 0.5) == (i % 3 > 0) for i, s in scores.items()]) > 0.95
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "x")], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in quality.score(odd, model).collect())
+    unlabelled = quality.fit(table.where("false"))
+    assert {r.score for r in quality.score(odd, unlabelled).collect()} == {0.5}
+
+
+def test_vectors_of_another_length_take_no_part(spark):
+    rows = [(None, [1.0, 2.0]), (0, [1.0, 2.0]), (0, [1.0, 2.0]), (20, [3.0, 1.0]), (3, [1.0]), (4, [])]
+    found = neighbours.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 20, 5).collect()
+    assert {(r.query_id, r.vec_id) for r in found} == {(0, 20), (20, 0)}
