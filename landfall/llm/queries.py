@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.llm import (byte_bpe, contamination, language, neighbours, pages, quality, repeats,
-                          sharding, simhash)
+from landfall.llm import (byte_bpe, contamination, identifiers, language, merkle, negatives,
+                          neighbours, pages, quality, repeats, sharding, simhash)
 from landfall.llm.frames import table
 
 
@@ -65,3 +65,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of it that they hold."""
     return contamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle proof of every document, checked after a seventh of them had their ``n_chars``
+    raised by one."""
+    raised = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    return merkle.audited(table(spark, folder, "documents"), {
+        "n_chars": F.when(raised, F.col("n_chars") + 1).otherwise(F.col("n_chars"))})
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Email and IP addresses, card and phone numbers in all documents."""
+    return identifiers.listed_data(table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hard negatives for each of the five positives of every fiftieth vector. A seventh of
+    the vectors is moved to the next label first, so that some neighbours are of another one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return negatives.hard_negatives(table(spark, folder, "embeddings").withColumn("label", moved), every=50)
