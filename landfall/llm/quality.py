@@ -25,6 +25,8 @@ PASSAGE = 40
 #: Labelled documents that the classifier is trained on at most.
 SAMPLE = 2500
 HIDDEN, STEPS = 16, 250
+#: Numbers that describe a passage.
+FEATURES = 15
 
 LOWER, UPPER, DIGIT, SPACE, LINE, STOP, SYMBOL, OTHER = range(8)
 
@@ -51,7 +53,7 @@ def passages(text: str | None) -> np.ndarray:
     """One row of features for each passage; a text without words has a single row of zeros."""
     words = word_hashes(text)
     if not len(words):
-        return np.zeros((1, 15), np.float32)
+        return np.zeros((1, FEATURES), np.float32)
     raw = np.frombuffer(text.encode(), np.uint8)
     kind = _kinds()[raw]
     gap = (raw == 32) | ((raw >= 9) & (raw <= 13))
@@ -124,23 +126,26 @@ def train(bags: list[np.ndarray], label: np.ndarray) -> dict[str, np.ndarray]:
     return m | fixed
 
 
-def fit(labelled: DataFrame) -> dict[str, np.ndarray]:
-    """Learns from ``text`` and ``quality`` (0 or 1) of at most ``SAMPLE`` documents, picked by
-    a hash of their id. Rows without a label or an id are left out. Without any labelled
-    document every score is 0.5."""
+def fit(docs: DataFrame, labels: DataFrame) -> dict[str, np.ndarray]:
+    """Learns from the ``text`` in ``docs`` and the ``quality`` (0 or 1) in ``labels`` of at most
+    ``SAMPLE`` ids, picked by their hash. Rows without a label or an id are left out. Of several
+    labels or texts with one id, the least counts. Without any labelled document every score is
+    0.5."""
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
         return pd.Series([passages(t).tobytes() for t in texts])
 
-    chosen = labelled.where("quality is not null").select("doc_id", "quality").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    rows = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
-        "doc_id", "quality", encoded("text").alias("x")).toPandas().sort_values("doc_id")
+    # Ids are picked first, so that only the picked documents' texts are moved.
+    chosen = labels.where("quality is not null").join(docs.select("doc_id"), "doc_id", "left_semi").groupBy(
+        "doc_id").agg(F.min("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(
+        F.min("text").alias("text")).select("doc_id", "quality", encoded("text").alias("x")).toPandas().sort_values(
+        "doc_id")
     if not len(rows):
         square = np.zeros((HIDDEN, HIDDEN))
-        return {"W": np.zeros((15, HIDDEN)), "V": square, "U": square, "a": square[0], "c": square[0],
-                "b": np.zeros(1), "mean": np.zeros(15), "std": np.ones(15)}
-    return train([np.frombuffer(x, np.float32).reshape(-1, 15) for x in rows["x"]],
+        return {"W": np.zeros((FEATURES, HIDDEN)), "V": square, "U": square, "a": square[0], "c": square[0],
+                "b": np.zeros(1), "mean": np.zeros(FEATURES), "std": np.ones(FEATURES)}
+    return train([np.frombuffer(x, np.float32).reshape(-1, FEATURES) for x in rows["x"]],
                  rows["quality"].to_numpy(float))
 
 
@@ -165,6 +170,5 @@ def score(docs: DataFrame, model: dict[str, np.ndarray]) -> DataFrame:
 def scored_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3) -> DataFrame:
     """Learns from four fifths of the labelled documents and scores all."""
     held = is_held_out(5, 0)
-    labelled = docs.select("doc_id", "text").where(~held).join(labels.select("doc_id", "quality"), "doc_id")
-    return score(docs, fit(labelled)).select(
+    return score(docs, fit(docs.where(~held), labels)).select(
         "doc_id", held.alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))

@@ -66,12 +66,12 @@ def test_quality_separates_junk(spark):
             text[i % 4] = text[i % 4].upper()
         rows.append((i, " ".join(text), int(i % 3 > 0)))
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = quality.fit(table.where("doc_id < 180"))
+    model = quality.fit(table.select("doc_id", "text"), table.where("doc_id < 180"))
     scores = {r.doc_id: r.score for r in quality.score(table.where("doc_id >= 180"), model).collect()}
     assert np.mean([(s > 0.5) == (i % 3 > 0) for i, s in scores.items()]) > 0.95
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "x")], "doc_id long, text string")
     assert all(0 <= r.score <= 1 for r in quality.score(odd, model).collect())
-    unlabelled = quality.fit(table.where("false"))
+    unlabelled = quality.fit(table.where("false"), table)
     assert {r.score for r in quality.score(odd, unlabelled).collect()} == {0.5}
 
 
