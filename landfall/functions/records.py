@@ -32,8 +32,9 @@ CSV_FIELD_PATTERN = r',("[^"]*"[^,]*|[^,]*)'
 PLAIN_INTEGER = r"^[+-]?[0-9]+\z"
 # A decimal number as a typed CSV read accepts it, without surrounding spaces.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
-# An integer cell of a delimited text table: its integer part is kept.
-TEXT_INTEGER = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
+# An integer cell of a delimited text table: its integer part is kept, which is 0 in ".5".
+TEXT_INTEGER = r"^([+-]?[0-9]+)\.?[0-9]*\z"
+TEXT_FRACTION = r"^[+-]?\.[0-9]+\z"
 # A decimal number cell, surrounding spaces allowed.
 TEXT_DECIMAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 # Characters removed from both ends of strings by normalisation: space, tab, CR.
@@ -179,16 +180,21 @@ def decode_text_table(df: DataFrame, line: str, schema: T.StructType,
     typed first column it gives a row of nulls.
     """
     keep = [c for c in df.columns if c != line] if keep is None else list(keep)
-    n = len(schema.fields)
-    s1 = df.select(*keep, F.split(F.col(line), _split_pattern(sep), -1).alias("_p"))
-    s2 = s1.select(*keep, *[_text_cell(F.col("_p"), i).alias(f"_t{i}") for i in range(n)])
+    parts = df.select(*keep, F.split(F.col(line), _split_pattern(sep), -1).alias("_p"))
+    return type_text_cells(parts, "_p", schema, keep)
+
+
+def type_text_cells(df: DataFrame, cells: str, schema: T.StructType, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` and those of ``schema``, typed by text-table rules from an array of
+    ``cells``."""
+    s2 = df.select(*keep, *[_text_cell(F.col(cells), i).alias(f"_t{i}") for i in range(len(schema.fields))])
     typed = []
     for i, fld in enumerate(schema.fields):
         v = F.col(f"_t{i}")
         t = fld.dataType
         if isinstance(t, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-            v = F.nullif(F.regexp_extract(v, TEXT_INTEGER, 1), F.lit("")).try_cast(
-                t.simpleString())
+            whole = F.when(v.rlike(TEXT_FRACTION), "0").otherwise(F.regexp_extract(v, TEXT_INTEGER, 1))
+            v = F.nullif(whole, F.lit("")).try_cast(t.simpleString())
         elif isinstance(t, (T.FloatType, T.DoubleType, T.DecimalType)):
             v = F.when(v.rlike(TEXT_DECIMAL), F.trim(v)).try_cast(t.simpleString())
         elif not isinstance(t, T.StringType):
@@ -211,6 +217,20 @@ def decode_transactions(df: DataFrame, line: str = "line", keep: list[str] | Non
     return decode_text_table(df, line, schemas.TRANSACTION, keep, sep)
 
 
+def case_folded(c: Column | str) -> Column:
+    """Text in which letters that differ only by case are equal: full Unicode case folding, up to
+    the choice of the letter that stands for its class. Accents stay.
+
+    Upper and then lower case unites what one of them alone keeps apart, such as ß and SS. Three
+    letters need care: upper-casing leaves a capital ß and takes the dotless i for an i, and
+    lower-casing gives sigma another form at the end of a word."""
+    dotless = "\ue000"
+    kept = F.translate(col(c), "ıẞ", dotless + "ß")
+    # What stands between the two also keeps the optimiser from taking upper case for needless.
+    lower = F.lower(F.replace(F.upper(kept), F.lit(dotless), F.lit("ı")))
+    return F.replace(lower, F.lit("ς"), F.lit("σ"))
+
+
 def normalized(c: Column | str) -> Column:
     """Trim spaces, tabs and carriage returns from both ends; empty becomes null."""
     v = F.call_function("btrim", col(c), F.lit(TRIMMED))

@@ -192,6 +192,19 @@ def _versions_to_history(v: DataFrame) -> DataFrame:
             .withColumn("is_current", F.lead(F.lit(1)).over(w).isNull()))
 
 
+def customer_versions(spark: SparkSession, base: str) -> DataFrame:
+    """The validity rows of all customers, worked out anew and written once per input and
+    session, for jobs that join them."""
+    from landfall.plans import materialized
+
+    def build() -> DataFrame:
+        versions = _ranked_versions(master_versions(feeds.cust_master(spark, base)),
+                                    delivered_versions(feeds.cust_feed(spark, base)))
+        return _versions_to_history(versions.withColumn("base", F.lit(1))).select(*HISTORY_COLUMNS)
+
+    return materialized.cached(spark, base, "customer_versions", ["cust_master", "cust_feed"], build)
+
+
 def history_changes(history: DataFrame, delivered: DataFrame) -> DataFrame:
     """The history rows that ``delivered`` versions make anew, with ``late``.
 
@@ -268,18 +281,16 @@ def apply_deliveries(spark: SparkSession, delivered: DataFrame, name: str) -> No
 def customer_scd2_history(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Each customer's change history as validity intervals, kept as a table.
 
-    The customer table and the full extract come first, then the daily deliveries close open
-    rows. With an existing ``table``, only what is new to it changes it."""
+    A new history is built from all versions at once, oldest first. With an existing ``table``,
+    only what is new to it changes it: deliveries close open rows."""
     master = master_versions(feeds.cust_master(spark, base))
     delivered = delivered_versions(feeds.cust_feed(spark, base))
     if table is None:
         db = tables.ensure_database(spark, workspace.unique_name("landfall_h_"),
                                     workspace.run_folder(spark, "scd2"))
         table = f"`{db}`.customer_history"
-    if not spark.catalog.tableExists(table):
-        apply_deliveries(spark, _ranked_versions(
-            master, delivered.where(F.col("file_name") == "custs")), table)
-    apply_deliveries(spark, delivered.where(F.col("file_name") != "custs"), table)
+    known = spark.catalog.tableExists(table)
+    apply_deliveries(spark, delivered if known else _ranked_versions(master, delivered), table)
     return spark.read.table(table).select(*HISTORY_COLUMNS)
 
 
@@ -350,8 +361,7 @@ def master_key_violations(spark: SparkSession, base: str) -> DataFrame:
 
 def name_key(c: str) -> F.Column:
     """A name compared without surrounding spaces and without case."""
-    v = F.lower(F.call_function("btrim", F.col(c), F.lit(" ")))
-    return F.replace(v, F.lit("ß"), F.lit("ss"))
+    return records.case_folded(F.call_function("btrim", F.col(c), F.lit(" ")))
 
 
 def duplicate_clusters(customers: DataFrame) -> DataFrame:

@@ -66,3 +66,20 @@ def test_a_late_delivery_takes_its_place_without_overlap(spark, history):
     for _ in range(2):
         customers.apply_deliveries(spark, late, history)
         assert _rows(spark, history) == want
+
+
+def test_a_new_history_follows_the_order_of_delivery(spark, scratch):
+    # Made-up customers. The full extract comes after a daily file here.
+    def line(n, name, day, text):
+        return n, name, 1, _day(day), text
+
+    feed = spark.createDataFrame(
+        [line(1, "custs_030324", 3, "1,Ann,Low,31,Pilot"), line(2, "custs", 5, "1,Ann,Low,32,Pilot"),
+         line(3, "custs_030624", 6, "1,Ann,Low,32,Pilot")],
+        "line_id bigint, file_name string, line_no int, delivered_at timestamp_ntz, line string")
+    feed.write.parquet(f"{scratch}/cust_feed.parquet")
+    spark.createDataFrame([(1, "Ann", "Low", "Pilot", 30)], "id bigint, custfname string, custlname string, "
+                          "custprofession string, custage smallint").write.parquet(f"{scratch}/cust_master.parquet")
+    rows = customers.customer_scd2_history(spark, scratch).orderBy("version").collect()
+    assert [(r.version, r.custage, r.valid_from and r.valid_from.day, r.is_current) for r in rows] == [
+        (1, 30, None, False), (2, 31, 3, False), (3, 32, 5, True)]

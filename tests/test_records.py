@@ -168,3 +168,20 @@ def test_schema_driven_decoders_with_other_separators(spark):
                                   ["line_id"], sep="|")
     rows = {r["line_id"]: (r["k"], r["name"], r["score"]) for r in t.collect()}
     assert rows == {0: (7, "x", 3.5), 1: (None, "y", None)}
+
+
+def test_numbers_keep_their_integer_part(spark):
+    cells = {"123.": 123, ".5": 0, "-.5": 0, "+7.9": 7, "-7.9": -7, ".": None, "1.2.3": None, "": None, " 1": None,
+             "+": None, "2147483648": None, "12": 12}
+    lines = spark.createDataFrame([(c,) for c in cells], "line string").withColumn("cell", F.col("line"))
+    assert {r.cell: r.txnno for r in records.decode_transactions(lines, "line", ["cell"]).collect()} == cells
+
+
+def test_case_folding_unites_exactly_what_differs_by_case(spark):
+    letters = [chr(i) for i in range(1, 0x1E944) if not 0xD800 <= i < 0xF900]
+    pairs = [(c, c.casefold()) for c in letters if c.isalpha() or c != c.casefold()]
+    pairs += [("ΝΙΚΟΣ νικος", "νικοσ νικοσ"), ("Weiſs WEISS weiß", "weiss weiss weiss"), ("É", "é")]
+    rows = spark.createDataFrame(pairs, "c string, folded string").select(
+        "folded", records.case_folded("c").alias("own"), records.case_folded("folded").alias("other")).collect()
+    assert all(r.own == r.other for r in rows)
+    assert len({r.own for r in rows}) == len({r.folded for r in rows})
