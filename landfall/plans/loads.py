@@ -15,7 +15,6 @@ from landfall import schemas, workspace
 from landfall.functions import records
 from landfall.plans import monitoring
 from landfall.sinks import tables
-from landfall.sources import files as file_sources
 
 
 def history_rows_of(lines: DataFrame) -> DataFrame:
@@ -77,10 +76,9 @@ def batch_reconciliation(spark: SparkSession, lines: DataFrame, table: str) -> D
         .withColumn("matched", F.col("source_rows") == F.col("target_rows"))
 
 
-def partition_text(spark: SparkSession, location: str, load_dt: str) -> DataFrame:
+def partition_text(spark: SparkSession, table: str, load_dt: str) -> DataFrame:
     """The lines of one history partition's files, exactly as stored."""
-    return file_sources.text_lines(spark, f"{location.rstrip('/')}/load_dt={load_dt}") \
-        .select(F.col("value").alias("text"))
+    return spark.read.table(table).where(F.col("load_dt") == load_dt).select(F.col("value").alias("text"))
 
 
 def _batch_number(batches: list[str]) -> Column:

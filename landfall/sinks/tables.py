@@ -117,28 +117,88 @@ def ensure_history_table(spark: SparkSession, table: str, location: str) -> None
         spark.sql(_text_table_ddl(table, location, partitioned=True))
 
 
+#: Set on a history table once a partition of it lies outside the table's own folder.
+MOVED = "landfall.moved"
+
+
+def partition_folder(spark: SparkSession, table: str, location: str, load_dt: str) -> str:
+    """Where the files of one partition of the history table are, or will be."""
+    default = f"{location.rstrip('/')}/load_dt={load_dt}"
+    moved = {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    if MOVED not in moved or load_dt not in partition_dates(spark, table):
+        return default
+    about = spark.sql(f"DESCRIBE TABLE EXTENDED {table} PARTITION (load_dt = '{load_dt}')").collect()
+    return next((r["data_type"] for r in about if r["col_name"] == "Location"), default).rstrip("/")
+
+
+def partition_dates(spark: SparkSession, table: str) -> set[str]:
+    return {r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+
+
+def switch_partitions(spark: SparkSession, lines: DataFrame, table: str, location: str) -> set[str]:
+    """Replace the partitions of the history table that ``lines`` (``value`` and ``load_dt``) has
+    rows for. Returns their dates.
+
+    New files go to a fresh folder under ``location``. Once all are written, the catalog shows each
+    partition there, one step for each. So a reader sees a partition's old rows or its new ones, never
+    none or both. The old files stay, for readers that have begun; a retention job can remove them.
+    """
+    fresh = f"{location.rstrip('/')}/_replaced/{workspace.unique_name('load-')}"
+    lines.hint("rebalance", "load_dt").write.partitionBy("load_dt").option("lineSep", "\n").text(fresh)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{MOVED}' = 'true')")
+    known, dates = partition_dates(spark, table), set()
+    for folder in workspace.list_dirs(spark, fresh):
+        date = folder.split("=", 1)[1]
+        part = f"PARTITION (load_dt = '{date}')"
+        spark.sql(f"ALTER TABLE {table} {part} SET LOCATION '{fresh}/{folder}'" if date in known else
+                  f"ALTER TABLE {table} ADD {part} LOCATION '{fresh}/{folder}'")
+        dates.add(date)
+    spark.catalog.refreshTable(table)
+    return dates
+
+
 def external_partition_append(spark: SparkSession, df: DataFrame, table: str, location: str,
                               replace: bool = False, many_dates: bool = False) -> None:
     """Append the typed history rows of ``df`` (nine columns plus ``load_dt``) to the
     partitions their ``load_dt`` names, written as comma text with ``\\N`` for null.
 
-    ``replace=True`` overwrites only the partitions being written. The new partitions
-    are registered in the catalog so readers of the table see them.
+    ``replace=True`` replaces the partitions being written, and only those, each in one step for
+    readers. The new partitions are registered in the catalog so readers of the table see them.
     """
     ensure_history_table(spark, table, location)
     out = df.select(records.history_text().alias("value"), F.col("load_dt"))
+    empty = replace and not any(d.startswith("load_dt=") for d in workspace.list_dirs(spark, location))
+    if replace and (not empty or partition_dates(spark, table)):
+        switch_partitions(spark, out, table, location)
+        return
     if many_dates:
         out = out.hint("rebalance", "load_dt")
-    w = out.write.partitionBy("load_dt").option("lineSep", "\n")
-    if replace:
-        w = w.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        w = w.mode("append")
-    w.text(location)
+    if MOVED in {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}:
+        # Files are written beside the table first and then join those of their partition.
+        written = f"{location.rstrip('/')}/_appended/{workspace.unique_name('load-')}"
+        out.write.partitionBy("load_dt").option("lineSep", "\n").text(written)
+        join_partitions(spark, written, table, location)
+        return
+    out.write.partitionBy("load_dt").option("lineSep", "\n").mode("append").text(location)
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.catalog.refreshTable(table)
 
 
+def join_partitions(spark: SparkSession, written: str, table: str, location: str) -> None:
+    """Move the files in the ``load_dt=`` folders of ``written`` to where the history table has
+    those partitions. Only new ones are added to the catalog: some catalogs would take a known one
+    back to its first folder."""
+    known = partition_dates(spark, table)
+    for folder in workspace.list_dirs(spark, written):
+        date = folder.split("=", 1)[1]
+        target = partition_folder(spark, table, location, date)
+        for name in workspace.data_files(spark, f"{written}/{folder}"):
+            workspace.rename(spark, f"{written}/{folder}/{name}", f"{target}/{name}")
+        if date not in known:
+            spark.sql(f"ALTER TABLE {table} ADD PARTITION (load_dt = '{date}') LOCATION '{target}'")
+    spark.catalog.refreshTable(table)
+
+
 def history_scan(spark: SparkSession, table: str) -> DataFrame:
     """The history table decoded into its typed columns, ``load_dt`` last."""
     t = spark.read.table(table)

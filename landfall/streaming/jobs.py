@@ -65,11 +65,7 @@ def txn_ingest(spark: SparkSession, source: str, table: str, location: str, chec
         if not workspace.exists(spark, f"{written}/_SUCCESS"):
             (batch.hint("rebalance", "load_dt").write.mode("overwrite").partitionBy("load_dt")
              .option("lineSep", "\n").text(written))
-        for folder in workspace.list_dirs(spark, written):
-            for name in workspace.data_files(spark, f"{written}/{folder}"):
-                workspace.rename(spark, f"{written}/{folder}/{name}", f"{location}/{folder}/{name}")
-        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-        spark.catalog.refreshTable(table)
+        tables.join_partitions(spark, written, table, location)
 
     s = file_stream(spark, source, TXN_FEED_SCHEMA, files_per_trigger)
     rows = records.decode_transactions(s, "line", ["batch_dt"]).withColumnRenamed(
