@@ -21,9 +21,10 @@ from pyspark.sql import SparkSession
 
 
 def _jobs() -> dict:
-    from landfall.plans import analytics, approx, customers, jobs, monitoring, transactions
+    from landfall.plans import (analytics, approx, copies, customers, history, jobs, monitoring, sales,
+                                transactions)
     table = {}
-    for module in (analytics, approx, customers, jobs, monitoring, transactions):
+    for module in (analytics, approx, copies, customers, history, jobs, monitoring, sales, transactions):
         for name in getattr(module, "JOB_NAMES", ()):
             table[name] = getattr(module, name)
     return table

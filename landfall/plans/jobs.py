@@ -20,6 +20,9 @@ from landfall.sinks import tables
 from landfall.sources import feeds
 
 DEFAULT_RUN_TS = dt.datetime(2024, 3, 5, 14, 7, 9, 876000)
+#: What dated and ranged jobs take where their caller gives nothing.
+DEFAULTS = {"run_ts": "2024-03-05 14:07:09.876", "run_date": "2024-03-05", "load_dt": "2024-03-05",
+            "lo": "30", "hi": "39", "from_dt": "2024-03-01", "to_dt": "2024-03-31"}
 
 
 class RunArea:
@@ -109,7 +112,7 @@ def history_partition_text(spark: SparkSession, base: str, load_dt: str = "2024-
     batch = feeds.txn_feed(spark, base).where(F.col("batch_dt") == load_dt)
     tables.external_partition_append(spark, loads.history_rows_of(batch.select("batch_dt", "line")),
                                      table, location)
-    return loads.partition_text(spark, location, load_dt)
+    return loads.partition_text(spark, table, load_dt)
 
 
 def transactions_load_resume(spark: SparkSession, base: str) -> DataFrame:
@@ -126,6 +129,23 @@ def transactions_load_resume(spark: SparkSession, base: str) -> DataFrame:
         .select(*schemas.HISTORY_FIELDS)
 
 
+def run_parameters(spark: SparkSession, base: str) -> DataFrame:
+    """The default of every dated or ranged parameter, and how many input rows it selects: an empty
+    run shows here first. The run time selects none, as it only names outputs."""
+    batch, age = F.col("batch_dt"), F.col("custage")
+    of_day = F.count_if(batch == DEFAULTS["load_dt"]).alias("load_dt")
+    in_range = F.count_if(batch.between(DEFAULTS["from_dt"], DEFAULTS["to_dt"]))
+    aged = extract_records(spark, base).agg(F.count_if(age.between(int(DEFAULTS["lo"]), int(DEFAULTS["hi"]))).alias("lo"))
+    delivered = feeds.cust_feed(spark, base).agg(F.count_if(
+        F.col("file_name") == stamps.daily_name(DEFAULTS["run_date"])).alias("run_date"))
+    landed = feeds.txn_feed(spark, base).agg(of_day, in_range.alias("from_dt"))
+    counts = delivered.crossJoin(landed).crossJoin(aged).withColumns(  # one row each
+        {"hi": F.col("lo"), "to_dt": F.col("from_dt"), "run_ts": F.lit(None).cast("bigint")})
+    return counts.select(F.explode(F.array(*(F.struct(
+        F.lit(name).alias("parameter"), F.lit(value).alias("value"), F.col(name).alias("input_rows"))
+        for name, value in DEFAULTS.items()))).alias("row")).select("row.*")
+
+
 # Jobs of this module that take (spark, base) and return a frame.
 JOB_NAMES = (
     "age_partition_inventory",
@@ -134,6 +154,7 @@ JOB_NAMES = (
     "customers_by_age_range",
     "history_date_range_read",
     "history_partition_text",
+    "run_parameters",
     "transactions_history_rebuild",
     "transactions_load_resume",
 )

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 # Characters trimmed by normalisation: space, tab, carriage return.
 _TRIM = "' ' || chr(9) || chr(13)"
-_INT_TEXT = r"'^([+-]?[0-9]+)(\.[0-9]*)?$'"
+_INT_TEXT = r"'^([+-]?[0-9]+)\.?[0-9]*$'"
+_FRACTION_TEXT = r"'^[+-]?\.[0-9]+$'"
 _DEC_TEXT = r"'^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *$'"
 
 
@@ -22,7 +23,8 @@ def _cell(i: int) -> str:
 def _txn_column(name: str, i: int) -> str:
     c = _cell(i)
     if name in ("txnno", "custno"):
-        v = f"TRY_CAST(NULLIF(regexp_extract({c}, {_INT_TEXT}, 1), '') AS INTEGER)"
+        v = (f"CASE WHEN regexp_matches({c}, {_FRACTION_TEXT}) THEN 0 "
+             f"ELSE TRY_CAST(NULLIF(regexp_extract({c}, {_INT_TEXT}, 1), '') AS INTEGER) END")
     elif name == "amount":
         v = f"CASE WHEN regexp_matches({c}, {_DEC_TEXT}) THEN TRY_CAST(trim({c}) AS DOUBLE) END"
     else:
@@ -621,6 +623,48 @@ FROM l WHERE file_name IS NOT NULL AND custage IS NOT NULL AND prev_age IS NOT N
   AND (custage < prev_age OR custage - prev_age > 1)"""
 
 
+SALES_FACT_BUILD_SQL = "WITH " + CURATED_CTE + ", history AS (" + CUSTOMER_SCD2_HISTORY_SQL + """)
+SELECT t.txnno, any_value(t.txn_date) AS txn_date, any_value(t.custno) AS custno,
+       any_value(t.amount) AS amount, any_value(t.category) AS category, max(h.version) AS version,
+       arg_max([h.custage], h.version)[1] AS custage,
+       arg_max([h.custprofession], h.version)[1] AS custprofession
+FROM curated t LEFT JOIN history h ON h.id = t.custno AND t.txn_date IS NOT NULL
+  AND (h.valid_from IS NULL OR CAST(h.valid_from AS DATE) <= t.txn_date)
+GROUP BY t.txnno"""
+
+# Each night's table is worked out anew from all lines up to then.
+DAILY_SALES_RESTATEMENT_SQL = "WITH " + CURATED_CTE + """
+, days AS (SELECT DISTINCT batch_dt, CAST(try_strptime(batch_dt, '%Y-%m-%d') AS DATE) AS day FROM txn_feed
+           WHERE regexp_matches(batch_dt, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+             AND try_strptime(batch_dt, '%Y-%m-%d') IS NOT NULL),
+dated AS (SELECT *, """ + _DATE + """ AS txn_date
+          FROM (SELECT *, """ + _norm("txndate") + """ AS d FROM typed_txn WHERE txnno IS NOT NULL)),
+night AS (SELECT days.day, arg_max([x.txn_date], (x.landed_at, x.line_id))[1] AS txn_date,
+                 arg_max([x.amount], (x.landed_at, x.line_id))[1] AS amount
+          FROM days JOIN dated x ON x.batch_dt <= days.batch_dt
+          WHERE x.txnno IN (SELECT txnno FROM dated y WHERE y.txn_date = days.day)
+          GROUP BY days.day, x.txnno),
+f AS (SELECT day, count(*) AS n, sum(amount) AS s FROM night WHERE txn_date = day GROUP BY day),
+l AS (SELECT txn_date, count(*) AS n, sum(amount) AS s FROM curated GROUP BY txn_date)
+SELECT days.day AS sales_date, COALESCE(f.n, 0) AS first_txns, COALESCE(round(f.s, 2), 0) AS first_amount,
+       COALESCE(l.n, 0) AS final_txns, COALESCE(round(l.s, 2), 0) AS final_amount
+FROM days LEFT JOIN f ON f.day = days.day LEFT JOIN l ON l.txn_date = days.day"""
+
+HISTORY_APPEND_AUDIT_SQL = """
+WITH log AS (SELECT DISTINCT ON (entry_id) * FROM load_log),
+loads AS (SELECT logged_at, entry_id, load_dt FROM log WHERE step = 'load' AND status = 'ok'),
+appended AS (SELECT i.load_dt, (SELECT arg_max(l.load_dt, (l.logged_at, l.entry_id)) FROM loads l
+                                WHERE (l.logged_at, l.entry_id) < (i.logged_at, i.entry_id)) AS batch_dt
+             FROM log i WHERE i.step = 'insert' AND i.status = 'ok'),
+batches AS (SELECT batch_dt, count(*) AS lines FROM txn_feed GROUP BY batch_dt),
+n AS (SELECT load_dt, batch_dt, count(*) AS appends FROM appended GROUP BY load_dt, batch_dt)
+SELECT n.load_dt, n.batch_dt, n.appends, n.appends * lines AS rows_held,
+       CASE WHEN n.load_dt <> n.batch_dt THEN 'stale' WHEN appends = 1 THEN 'ok' ELSE 'doubled' END AS status
+FROM n JOIN batches USING (batch_dt)
+UNION ALL
+SELECT batch_dt, batch_dt, 0, 0, 'missing' FROM batches
+WHERE batch_dt NOT IN (SELECT batch_dt FROM n WHERE load_dt = batch_dt)"""
+
 _NAMED = {
     "customer_typed_parse": CUSTOMER_TYPED_PARSE_SQL,
     "customer_malformed_quarantine": CUSTOMER_MALFORMED_QUARANTINE_SQL,
@@ -684,6 +728,9 @@ _NAMED = {
     "value_variants_report": VALUE_VARIANTS_REPORT_SQL,
     "column_null_profile": COLUMN_NULL_PROFILE_SQL,
     "customer_age_drift": CUSTOMER_AGE_DRIFT_SQL,
+    "sales_fact_build": SALES_FACT_BUILD_SQL,
+    "daily_sales_restatement": DAILY_SALES_RESTATEMENT_SQL,
+    "history_append_audit": HISTORY_APPEND_AUDIT_SQL,
 }
 
 

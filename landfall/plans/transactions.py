@@ -3,7 +3,7 @@ table, and the checks that watch the batch feed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall import schemas
@@ -36,21 +36,26 @@ def curate(typed: DataFrame) -> DataFrame:
     and sorted once.
     """
     t = typed.where(F.col("txnno").isNotNull()).repartition("txnno")
-    latest = t.groupBy("txnno").agg(
-        F.max(F.struct("landed_at", "line_id", *CONTENT, "batch_dt")).alias("w"))
+    latest = t.groupBy("txnno").agg(F.max(line_version()).alias("w"))
+    return latest.select("txnno", *curated_columns("w"))
+
+
+def line_version() -> Column:
+    """A decoded line so that the greatest of several is the one that counts."""
+    return F.struct("landed_at", "line_id", *CONTENT, "batch_dt")
+
+
+def curated_columns(version: str) -> list[Column]:
+    """The normalised columns of the curated table, but for ``txnno``, from a line version."""
     out = {}
     for c in CONTENT:
-        v = F.col(f"w.{c}")
-        if c in ("custno", "amount"):
-            out[c] = v
-            continue
-        v = records.normalized(v)
+        v = F.col(f"{version}.{c}")
+        if c not in ("custno", "amount"):
+            v = records.normalized(v)
         out[c] = F.lower(v) if c in LOWERED else v
-    return latest.select(
-        "txnno", records.transaction_date(out["txndate"]).alias("txn_date"),
-        out["custno"].alias("custno"), out["amount"].alias("amount"),
-        *[out[c].alias(c) for c in ("category", "product", "city", "state", "spendby")],
-        F.col("w.batch_dt").alias("batch_dt"))
+    return [records.transaction_date(out["txndate"]).alias("txn_date"),
+            *[out[c].alias(c) for c in CONTENT if c != "txndate"],
+            F.col(f"{version}.batch_dt").alias("batch_dt")]
 
 
 def curated(spark: SparkSession, base: str, renew: bool = False) -> DataFrame:

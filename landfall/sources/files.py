@@ -23,9 +23,27 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(path)
 
 
-def csv_scan_raw(spark: SparkSession, path: str, sep: str = ",", width: int = 5) -> DataFrame:
+def first_record(spark: SparkSession, path: str) -> str | None:
+    """The first line that isn't blank of a file, or of the files of a folder in the order of their
+    names. Reads no further than that."""
+    files = [f"{path.rstrip('/')}/{n}" for n in workspace.data_files(spark, path)] \
+        if workspace.is_dir(spark, path) else [path]
+    for file in files:
+        if row := csv_record_lines(spark, file).first():
+            return row["value"]
+    return None
+
+
+def csv_scan_raw(spark: SparkSession, path: str, sep: str = ",", width: int | None = None) -> DataFrame:
     """Headerless CSV read untyped as ``_c0`` ... strings: blank lines are skipped,
-    short records padded with null, long ones cut, nothing else dropped."""
+    short records padded with null, long ones cut, nothing else dropped.
+
+    There are ``width`` columns, by default as many as the first record has fields, and one if
+    there is no record."""
+    if width is None:
+        first = spark.range(1).select(F.size(records.csv_fields(records.strip_one_cr(
+            F.lit(first_record(spark, path) or "")), sep))).first()
+        width = first[0]
     lines = text_lines(spark, path)
     return records.split_raw_customers(lines, "value", [], width, sep)
 
@@ -84,13 +102,13 @@ def dated_path(base: str, run_date: dt.date | dt.datetime | str, prefix: str = "
 
 
 def dated_scan_if_exists(spark: SparkSession, base: str, run_date, prefix: str = "custs_",
-                         typed: bool = False) -> DataFrame | None:
-    """Read ``<base>/<prefix>MMddyy`` (a file or a folder of parts) if it has arrived;
-    otherwise return None without an error."""
+                         schema: T.StructType | None = None, sep: str = ",") -> DataFrame | None:
+    """Read ``<base>/<prefix>MMddyy`` (a file or a folder of parts) if it has arrived, typed
+    into ``schema`` if one is given; otherwise return None without an error."""
     path = dated_path(base, run_date, prefix)
     if not path_exists(spark, path):
         return None
-    return csv_scan_typed(spark, path) if typed else csv_scan_raw(spark, path)
+    return csv_scan_typed(spark, path, schema, sep) if schema else csv_scan_raw(spark, path, sep)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -8,6 +8,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall import schemas, workspace
 from landfall.plans import loads, pipelines
@@ -246,3 +247,23 @@ def test_merge_replaces_an_existing_table(spark, db):
     for copies in (df.union(df), df.union(df).union(df)):
         tables.publish_partitioned_version(spark, copies, name, "custage", db)
         assert spark.read.table(name).count() == copies.count()
+
+
+def test_untyped_read_finds_its_own_width(spark, scratch):
+    nine = _write(f"{scratch}/in/txns/part-1", ["", "a,b,c,d,e,f,g,h,i", "a,b", ",".join("abcdefghijk")])
+    _write(f"{scratch}/in/txns/part-2", ["x"])
+    for path in (nine, f"{scratch}/in/txns"):
+        assert file_sources.csv_scan_raw(spark, path).columns == [f"_c{i}" for i in range(9)]
+    rows = file_sources.csv_scan_raw(spark, nine).collect()
+    assert [r["_c8"] for r in rows] == ["i", None, "i"]
+    empty = file_sources.csv_scan_raw(spark, _write(f"{scratch}/in/empty", []))
+    assert (empty.columns, empty.count()) == (["_c0"], 0)
+
+
+def test_dated_scan_takes_a_schema_and_a_separator(spark, scratch):
+    _write(f"{scratch}/in/sold_030524", ["1;2.5", "x;1", "2;"])
+    day, schema = dt.date(2024, 3, 5), T.StructType().add("n", "int").add("amount", "double")
+    found = file_sources.dated_scan_if_exists(spark, f"{scratch}/in", day, "sold_", schema, ";")
+    assert sorted(map(tuple, found.collect())) == [(1, 2.5), (2, None)]
+    assert len(file_sources.dated_scan_if_exists(spark, f"{scratch}/in", day, "sold_", sep=";").columns) == 2
+    assert file_sources.dated_scan_if_exists(spark, f"{scratch}/in", day, schema=schema) is None

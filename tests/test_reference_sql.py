@@ -8,7 +8,8 @@ import os
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
-from landfall.plans import analytics, customers, jobs, monitoring, reference_sql, transactions
+from landfall.plans import (analytics, customers, history, jobs, monitoring, reference_sql, sales,
+                            transactions)
 
 JOBS = {
     "customer_typed_parse": customers.customer_typed_parse,
@@ -73,6 +74,9 @@ JOBS = {
     "value_variants_report": transactions.value_variants_report,
     "column_null_profile": monitoring.column_null_profile,
     "customer_age_drift": customers.customer_age_drift,
+    "sales_fact_build": sales.sales_fact_build,
+    "daily_sales_restatement": sales.daily_sales_restatement,
+    "history_append_audit": history.history_append_audit,
 }
 
 SQL = reference_sql.all_queries()
