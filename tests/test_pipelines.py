@@ -262,7 +262,7 @@ def test_untyped_read_finds_its_own_width(spark, scratch):
 
 def test_dated_scan_takes_a_schema_and_a_separator(spark, scratch):
     _write(f"{scratch}/in/sold_030524", ["1;2.5", "x;1", "2;"])
-    day, schema = dt.date(2024, 3, 5), T.StructType().add("n", "int").add("amount", "double")
+    day, schema = dt.date(2024, 3, 5), T.StructType().add("n", T.IntegerType()).add("amount", T.DoubleType())
     found = file_sources.dated_scan_if_exists(spark, f"{scratch}/in", day, "sold_", schema, ";")
     assert sorted(map(tuple, found.collect())) == [(1, 2.5), (2, None)]
     assert len(file_sources.dated_scan_if_exists(spark, f"{scratch}/in", day, "sold_", sep=";").columns) == 2
