@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -41,6 +43,30 @@ def test_main_text(spark):
         4: "Alone", 5: "", 6: ""}
 
 
+def test_page_elements_end_where_html_ends_them():
+    # Made-up pages.
+    pages_and_lines = {
+        '<article><p class="notice">Note<p>Body one<p>Body two</article>': ["Body one", "Body two"],
+        '<article><div class="content social-policy"><p>Text</div><p id=market-share>Share</article>': ["Text", "Share"],
+        "<article><p title=it's>Hello</p></article>": ["Hello"],
+        "<article>Main <b>text</b></article><div><article>Nice post!</article></div>": ["Main text"],
+        "<article>Main<div><article>Nice post!</article></div>more</article>": ["Main", "more"],
+        "<main><article>A</article><article>B</article></main>": ["A", "B"],
+        "<head><title>x</title><body><article>T</article>": ["T"],
+        "<article><ul><li class=ad>x<li>y</ul><table><tr class=ad><td>a<tr><td>b</table>z</article>": ["y", "b", "z"],
+        '<article>one <i class="ad">no</i> two<p class="post-comments">c<div id=sidebar-left>q</div></article>': ["one two"],
+        "<article>a &lt;b&gt; 1 < 2 <br>c</article>": ["a <b> 1 < 2", "c"],
+    }
+    assert {page: pages.lines(page) for page in pages_and_lines} == pages_and_lines
+
+
+def test_unfinished_pages_take_linear_time():
+    start = time.monotonic()
+    for part in ("<div>", "<li>", '<a x="1" ', '<a x="', "<!--", "<script "):
+        pages.lines(part * 10_000)
+    assert time.monotonic() - start < 60
+
+
 def test_preferences_share_their_prompt(spark):
     # Made-up chat turns.
     ask, good, bad = ("user", "Hi?"), ("assistant", "Hello"), ("assistant", None)
