@@ -19,8 +19,6 @@ from landfall.llm.frames import is_held_out
 
 #: Trigrams are counted by hash. With the number of languages, this bounds the model's size.
 BUCKETS = 1 << 15
-#: Most languages that one document may mix.
-MOST = 4
 #: Log-likelihood that one more language has to gain, times the logarithm of the word count.
 PENALTY = 3.0
 ROUNDS = 6
@@ -124,14 +122,14 @@ def proportions(scores: list[np.ndarray]) -> np.ndarray:
     words, price = words[open_], price[open_]
     first = np.concatenate(([0], np.cumsum(words)[:-1]))
     order = np.argsort(np.argsort(-alone[:, open_], axis=0, kind="stable"), axis=0)
-    size = min(MOST, len(alone))
+    size = len(alone)  # all languages at first; the least used ones go, a few at a time if there are many
     share = (order < size).astype(np.float32) / np.float32(size)
     while size > 1:
         share, now = _mixture(like, first, words, share)
         better = now - size * price > value[open_]
         best[:, open_[better]] = share[:, better]
         value[open_[better]] = (now - size * price)[better]
-        size -= 1
+        size -= max(1, size // 8)
         order = np.argsort(np.argsort(-share, axis=0, kind="stable"), axis=0)
         share = np.where(order < size, np.maximum(share, np.float32(1e-6)), 0)
         share /= share.sum(axis=0)

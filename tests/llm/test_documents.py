@@ -193,3 +193,31 @@ def test_filters_keep_every_column_and_one_row_of_each_group(spark, odd):
     assert left(language.in_known_language(docs, 0.5)) == sorted(
         (str(r.doc_id), r.text) for r in docs.collect() if r.text)
     assert left(language.in_known_language(docs.withColumn("lang", F.lit(None).cast("string")), 0.5)) == left(docs)
+
+
+def test_short_items_and_scripts_without_spaces_match_their_copies(spark):
+    # Made-up test items. The last three share a phrase that fills most of them.
+    phrase = " ".join(words(11, 12))
+    chinese = "哪个城市是这个国家的首都请选择正确答案"
+    items = {1: "Two words", 2: chinese, 3: "ประเทศนี้มีเมืองหลวงชื่ออะไร", 4: phrase + " a", 5: phrase + " b", 6: phrase + " c d",
+             7: None, 8: "?!"}
+    texts = {1: "two, WORDS!", 2: "Here are two words, and more.", 3: "前文" + chinese + "后文", 4: chinese[:9],
+             5: items[3], 6: " ".join(words(12, 40) + [items[4]] + words(13, 40)), 7: None, 8: "", 9: "words two"}
+    found = contamination.contaminated(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                                       spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (3, 2), (5, 3), (6, 4), (6, 5), (6, 6)}
+
+
+def test_a_mixture_of_five_languages_is_found(spark):
+    # Made-up languages, each with letters of its own.
+    rng = random.Random(5)
+    letters = ["abcde", "fghij", "klmno", "pqrst", "uvwxy", "αβγδε", "жзийк"]
+
+    def text(language_: int, n: int) -> str:
+        return " ".join("".join(rng.choices(letters[language_], k=5)) for _ in range(n))
+
+    learn = spark.createDataFrame([(text(i, 400), f"l{i}") for i in range(7)], "text string, lang string")
+    mixed = " ".join(text(i, 60 + 10 * i) for i in range(5))
+    row, = language.identify(spark.createDataFrame([(1, mixed)], "doc_id long, text string"), language.fit(learn)).collect()
+    assert set(row.proportions) == {f"l{i}" for i in range(5)} and row.lang_pred == "l4"
+    assert row.score == pytest.approx(100 / 400, abs=0.02)
