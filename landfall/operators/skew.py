@@ -153,16 +153,22 @@ def positions_within(df: DataFrame, group: str, value: str | Column,
 def exact_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
     """The exact median of ``value`` per ``group`` (mean of the two middle values for an
     even count). Rows are counted per distinct value before the shuffle, so a common value is
-    one row, and running counts locate the middle."""
+    one row. Running counts locate the middle; they go by ranges of values, so that no group
+    has to fit into one task."""
     counts = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(
         F.count(F.lit(1)).alias("_c"))
-    sizes = counts.groupBy(group).agg(F.sum("_c").alias("_n"))
-    ends = counts.withColumn("_end", F.sum("_c").over(
-        Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))
+    ordered = _range_cut(counts, F.col(group), F.col(value))
+    ranges = Window.partitionBy(group).orderBy("_pid")
+    offsets = ordered.groupBy("_pid", group).agg(F.sum("_c").alias("_r")).select(
+        "_pid", group, F.sum("_r").over(Window.partitionBy(group)).alias("_n"),
+        F.coalesce(F.sum("_r").over(ranges.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ends = ordered.withColumn("_in", F.sum("_c").over(within)).join(offsets, ["_pid", group]).withColumn(
+        "_end", F.col("_before") + F.col("_in"))
 
     def holds(position: Column) -> Column:
         return (position <= F.col("_end")) & (position > F.col("_end") - F.col("_c"))
 
     half = (F.col("_n") + 1) / 2
-    mid = ends.join(sizes, group).where(holds(F.floor(half)) | holds(F.ceil(half)))
+    mid = ends.where(holds(F.floor(half)) | holds(F.ceil(half)))
     return mid.groupBy(group).agg(F.avg(value).alias(out))

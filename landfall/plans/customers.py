@@ -298,7 +298,12 @@ def customer_scd2_history(spark: SparkSession, base: str, table: str | None = No
 
 def merged_customer_table(cust_master: DataFrame, cust_feed: DataFrame) -> DataFrame:
     """Current customers plus, unchanged, every table row whose id is null."""
-    cur = current_customers_df(cust_master, cust_feed).select(*schemas.CUSTOMER_TABLE_ORDER)
+    return merged_versions(cust_master, delivered_versions(cust_feed))
+
+
+def merged_versions(cust_master: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The customer table with the newest of the ``delivered`` versions merged in."""
+    cur = latest_versions(master_versions(cust_master), delivered).select(*schemas.CUSTOMER_TABLE_ORDER)
     keep_null = cust_master.where(F.col("id").isNull()).select(
         F.col("id").cast("int").alias("id"), "custfname", "custlname", "custprofession",
         F.col("custage").cast("smallint").alias("custage"))

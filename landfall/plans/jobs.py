@@ -91,16 +91,22 @@ def transactions_history_rebuild(spark: SparkSession, base: str) -> DataFrame:
     return pipelines.history_rows(spark, table)
 
 
-def batch_reconciliation(spark: SparkSession, base: str) -> DataFrame:
-    area = RunArea(spark, "reconcile")
-    table, _ = _history(spark, base, area)
+def batch_reconciliation(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Landed lines against the rows that the history holds, by load date. Without a history
+    ``table``, one is built first."""
+    table = table or _history(spark, base, RunArea(spark, "reconcile"))[0]
     return loads.batch_reconciliation(spark, feeds.txn_feed(spark, base), table)
 
 
 def history_date_range_read(spark: SparkSession, base: str, from_dt: str = "2024-03-01",
-                            to_dt: str = "2024-03-31") -> DataFrame:
-    area = RunArea(spark, "history_range")
-    table, _ = _history(spark, base, area)
+                            to_dt: str = "2024-03-31", table: str | None = None) -> DataFrame:
+    """The history's rows of a range of load dates. Only their partitions are read. Without a
+    history ``table``, one is built first from the batches in that range."""
+    if table is None:
+        area = RunArea(spark, "history_range")
+        table = area.table("ext_transactions")
+        batches = feeds.txn_feed(spark, base).where(F.col("batch_dt").between(from_dt, to_dt))
+        loads.rebuild_history(spark, batches.select("batch_dt", "line"), table, f"{area.root}/history")
     return pipelines.history_between(spark, table, from_dt, to_dt)
 
 

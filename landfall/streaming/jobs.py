@@ -187,116 +187,50 @@ def read_arrivals(spark: SparkSession, out: str) -> DataFrame:
 
 # ------------------------------------------------------------------ customer merge
 
-MERGE_STATE = ["id", "custfname", "custlname", "custprofession", "custage",
-               "delivered_at", "line_id"]
-NULL_BUCKET = -1
-
-
-def _bucket(buckets: int):
-    return F.when(F.col("id").isNull(), F.lit(NULL_BUCKET)).otherwise(
-        F.pmod(F.xxhash64("id"), F.lit(buckets))).cast("int").alias("_b")
-
-
-def _write_buckets(df: DataFrame, folder: str) -> None:
-    df.repartition("_b").write.mode("overwrite").partitionBy("_b").parquet(folder)
-
-
-def _manifest(spark: SparkSession, out: str, batch_id: int) -> dict[int, str]:
-    rows = spark.read.parquet(f"{out}/manifest/batch_id={batch_id}").collect()
-    return {r["bucket"]: r["path"] for r in rows}
-
-
-def _commit(spark: SparkSession, out: str, batch_id: int, manifest: dict[int, str]) -> None:
-    rows = sorted(manifest.items())
-    spark.createDataFrame(rows, "bucket int, path string").coalesce(1).write.mode(
-        "overwrite").parquet(f"{out}/manifest/batch_id={batch_id}")
-    if not workspace.exists(spark, f"{out}/committed/{batch_id}"):
-        workspace.touch(spark, f"{out}/committed/{batch_id}")
-
-
-def _last_committed(spark: SparkSession, out: str, before: int | None = None) -> int:
-    ids = [int(n) for n in workspace.list_names(spark, f"{out}/committed")]
-    return max(i for i in ids if before is None or i < before)
-
-
-ROWS_PER_BUCKET = 1_000_000
+UPDATES = ("id int, custfname string, custlname string, custage smallint, custprofession string, "
+           "delivered_at timestamp_ntz, line_id bigint, file_name string")
 
 
 def customer_merge_stream(spark: SparkSession, source: str, master: DataFrame, out: str,
-                          checkpoint: str, buckets: int | None = None,
-                          files_per_trigger: int = 1) -> None:
-    """Merge landed customer lines into the customer table micro-batch by micro-batch.
-
-    The table is kept in ``buckets`` hash buckets of id. A micro-batch rewrites only the
-    buckets its valid records touch: each touched bucket is merged from its last
-    committed version and the batch's records (later delivered_at, then line_id,
-    winning; rows from the customer table rank below every delivery) and written under
-    the batch's own folder. A small manifest (bucket -> folder) is then committed for
-    the batch id, so a replayed batch rebuilds the same folders and manifest, and
-    readers only ever see committed manifests. Malformed lines of each batch go to a
-    quarantine folder of that batch. Without ``buckets``, the count follows the size of
-    the starting table (about a million rows per bucket, at most 4096), and is kept
-    with the table so a restart uses the same buckets."""
-    if buckets is None:
-        if workspace.exists(spark, f"{out}/buckets"):
-            buckets = int(spark.read.text(f"{out}/buckets").first()[0])
-        else:
-            buckets = max(1, min(4096, -(-master.count() // ROWS_PER_BUCKET)))
-    if not workspace.exists(spark, f"{out}/buckets"):
-        spark.createDataFrame([(str(buckets),)], "value string").coalesce(1).write.text(
-            f"{out}/buckets")
-    if not workspace.exists(spark, f"{out}/committed/-1"):
-        start = cust_plans.master_versions(master).unionByName(
-            master.where(F.col("id").isNull()).select(
-                F.col("id").cast("int").alias("id"), *cust_plans.VALUES))
-        m = start.select(*schemas.CUSTOMER_TABLE_ORDER,
-                         F.lit(None).cast("timestamp_ntz").alias("delivered_at"),
-                         F.lit(None).cast("long").alias("line_id"), _bucket(buckets))
-        folder = f"{out}/versions/v=-1"
-        _write_buckets(m, folder)
-        present = [int(n.split("=", 1)[1]) for n in workspace.list_dirs(spark, folder)
-                   if n.startswith("_b=")]
-        _commit(spark, out, -1, {b: f"{folder}/_b={b}" for b in present})
+                          checkpoint: str, files_per_trigger: int = 1) -> None:
+    """Merge landed customer lines into the customer table as they land.
+
+    A micro-batch keeps the newest version that it brings of each customer, in a folder of its own,
+    and puts malformed lines into quarantine. A repeated micro-batch replaces its folders, so it
+    changes nothing. ``read_merged`` gives the table as of the last one. From time to time,
+    ``publish_merged`` writes it out; a stream with a new ``out`` can start from that."""
+    if not workspace.exists(spark, f"{out}/start/_SUCCESS"):
+        master.write.mode("overwrite").parquet(f"{out}/start")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = _manifest(spark, out, _last_committed(spark, out, batch_id))
         # Each line is decoded once; the quarantine and the records both read that copy.
         staged = f"{out}/incoming/batch_id={batch_id}"
         cols = ["line_id", "file_name", "delivered_at", "line"]
         records.decode_customer_lines(batch.select(*cols), "line", cols) \
             .write.mode("overwrite").parquet(staged)
-        decoded = spark.read.parquet(staged)
-        (decoded.where(~F.col("blank") & F.col("reason").isNotNull())
+        decoded = spark.read.parquet(staged).where(~F.col("blank"))
+        (decoded.where(F.col("reason").isNotNull())
          .select("line_id", "file_name", "line", "field_count", "reason")
          .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
-        incoming = decoded.where(
-            ~F.col("blank") & F.col("reason").isNull() & F.col("id").isNotNull()
-            & F.col("file_name").rlike(cust_plans.DELIVERY_NAME)
-        ).select(*MERGE_STATE, _bucket(buckets))
-        folder = f"{out}/versions/v={batch_id}"
-        touched = sorted(r[0] for r in incoming.select("_b").distinct().collect())
-        if touched:
-            old_paths = [prev[b] for b in touched if b in prev]
-            old = (spark.read.schema(incoming.drop("_b").schema).parquet(*old_paths)
-                   if old_paths else spark.createDataFrame([], incoming.drop("_b").schema))
-            u = old.select(*MERGE_STATE).unionByName(incoming.select(*MERGE_STATE))
-            latest = u.groupBy("id").agg(F.max(F.struct(
-                F.coalesce(F.col("delivered_at").isNotNull(), F.lit(False)).alias("_d"),
-                "delivered_at", "line_id", "custfname", "custlname", "custprofession",
-                "custage")).alias("w"))
-            merged = latest.select("id", *[F.col(f"w.{c}").alias(c) for c in MERGE_STATE[1:]])
-            _write_buckets(merged.select(*MERGE_STATE, _bucket(buckets)), folder)
-        manifest = dict(prev)
-        manifest.update({b: f"{folder}/_b={b}" for b in touched})
-        _commit(spark, out, batch_id, manifest)
+        valid = decoded.where(F.col("reason").isNull() & F.col("id").isNotNull()
+                              & F.col("file_name").rlike(cust_plans.DELIVERY_NAME))
+        newest = valid.groupBy("id").agg(F.max(F.struct(
+            "delivered_at", "line_id", *cust_plans.VALUES, "file_name")).alias("v"))
+        newest.select("id", "v.*").write.mode("overwrite").parquet(f"{out}/updates/batch_id={batch_id}")
 
     s = file_stream(spark, source, CUST_FEED_SCHEMA, files_per_trigger)
     run_to_end(spark, s.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
 
 
 def read_merged(spark: SparkSession, out: str) -> DataFrame:
-    """The customer table as of the last committed micro-batch."""
-    paths = list(_manifest(spark, out, _last_committed(spark, out)).values())
-    schema = ("id int, custfname string, custlname string, custprofession string, "
-              "custage smallint, delivered_at timestamp_ntz, line_id bigint")
-    return spark.read.schema(schema).parquet(*paths).select(*schemas.CUSTOMER_TABLE_ORDER)
+    """The customer table as of the last finished micro-batch."""
+    updates = f"{out}/updates"
+    delivered = spark.read.schema(UPDATES).parquet(updates) if workspace.exists(spark, updates) \
+        else spark.createDataFrame([], UPDATES)
+    return cust_plans.merged_versions(spark.read.parquet(f"{out}/start"), delivered)
+
+
+def publish_merged(spark: SparkSession, out: str, name: str, versions_db: str) -> str:
+    """Write the streamed customer table, partitioned by age, and show it as ``name`` in one
+    catalog step."""
+    return tables.publish_partitioned_version(spark, read_merged(spark, out), name, "custage", versions_db)
