@@ -21,10 +21,11 @@ from pyspark.sql import SparkSession
 
 
 def _jobs() -> dict:
-    from landfall.plans import (analytics, approx, copies, customers, history, jobs, monitoring, sales,
-                                transactions)
+    from landfall.plans import (analytics, approx, baskets, copies, customers, history, jobs, monitoring,
+                                persons, sales, transactions)
     table = {}
-    for module in (analytics, approx, copies, customers, history, jobs, monitoring, sales, transactions):
+    for module in (analytics, approx, baskets, copies, customers, history, jobs, monitoring, persons, sales,
+                   transactions):
         for name in getattr(module, "JOB_NAMES", ()):
             table[name] = getattr(module, name)
     return table

@@ -117,7 +117,7 @@ def current_customers(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------------------ delivery diff
 
-def _ranked_versions(master: DataFrame, delivered: DataFrame) -> DataFrame:
+def ranked_versions(master: DataFrame, delivered: DataFrame) -> DataFrame:
     """Master versions (rank lowest, no file) and delivered records with their rank."""
     m = master.select("id", F.lit(None).cast("timestamp_ntz").alias("delivered_at"),
                       F.lit(None).cast("long").alias("line_id"),
@@ -129,7 +129,7 @@ def _ranked_versions(master: DataFrame, delivered: DataFrame) -> DataFrame:
 def customer_delivery_diff(spark: SparkSession, base: str) -> DataFrame:
     """Per delivery and delivered id: new, changed or unchanged against the newest
     version ranked below all of that delivery's records for the id."""
-    v = _ranked_versions(master_versions(feeds.cust_master(spark, base)),
+    v = ranked_versions(master_versions(feeds.cust_master(spark, base)),
                          delivered_versions(feeds.cust_feed(spark, base)))
     rec = F.struct(*VALUES)
     # Records: one event per version. Probes: one per (file, id) at the file's
@@ -198,7 +198,7 @@ def customer_versions(spark: SparkSession, base: str) -> DataFrame:
     from landfall.plans import materialized
 
     def build() -> DataFrame:
-        versions = _ranked_versions(master_versions(feeds.cust_master(spark, base)),
+        versions = ranked_versions(master_versions(feeds.cust_master(spark, base)),
                                     delivered_versions(feeds.cust_feed(spark, base)))
         return _versions_to_history(versions.withColumn("base", F.lit(1))).select(*HISTORY_COLUMNS)
 
@@ -290,7 +290,7 @@ def customer_scd2_history(spark: SparkSession, base: str, table: str | None = No
                                     workspace.run_folder(spark, "scd2"))
         table = f"`{db}`.customer_history"
     known = spark.catalog.tableExists(table)
-    apply_deliveries(spark, delivered if known else _ranked_versions(master, delivered), table)
+    apply_deliveries(spark, delivered if known else ranked_versions(master, delivered), table)
     return spark.read.table(table).select(*HISTORY_COLUMNS)
 
 
@@ -408,7 +408,7 @@ def customer_age_drift(spark: SparkSession, base: str) -> DataFrame:
     ages known are compared. A customer holds one version per delivery, so the window
     per id stays small.
     """
-    v = _ranked_versions(master_versions(feeds.cust_master(spark, base)),
+    v = ranked_versions(master_versions(feeds.cust_master(spark, base)),
                          delivered_versions(feeds.cust_feed(spark, base)))
     w = Window.partitionBy("id").orderBy(F.col("delivered_at").asc_nulls_first(),
                                          F.col("line_id").asc_nulls_first())

@@ -665,6 +665,44 @@ UNION ALL
 SELECT batch_dt, batch_dt, 0, 0, 'missing' FROM batches
 WHERE batch_dt NOT IN (SELECT batch_dt FROM n WHERE load_dt = batch_dt)"""
 
+CUSTOMER_MERGE_DUPLICATES_SQL = "WITH " + CURATED_CTE + ", " + SNAPSHOT_CTE + """
+, clusters AS (""" + CUSTOMER_DUPLICATE_CLUSTERS_SQL + """),
+r AS (SELECT s.*, coalesce(c.cluster_id, s.id) AS kept, row_number() OVER (
+        ORDER BY d.delivered_at NULLS FIRST, d.line_id NULLS FIRST, s.id DESC) AS place
+      FROM snapshot s LEFT JOIN delivered_v d ON d.id = s.id LEFT JOIN clusters c ON c.id = s.id),
+people AS (SELECT kept, coalesce(list(id ORDER BY id) FILTER (WHERE id <> kept), []) AS merged_ids,
+        arg_max(custfname, place) AS custfname, arg_max(custlname, place) AS custlname,
+        arg_max(custage, place) AS custage, arg_max(custprofession, place) AS custprofession
+      FROM r GROUP BY kept),
+sold AS (SELECT coalesce(c.cluster_id, t.custno) AS kept, count(*) AS txns, sum(t.amount) AS total_amount
+      FROM curated t LEFT JOIN clusters c ON c.id = t.custno WHERE t.custno IS NOT NULL GROUP BY 1)
+SELECT p.kept AS id, p.merged_ids, p.custfname, p.custlname, p.custage, p.custprofession,
+       coalesce(s.txns, 0) AS txns, s.total_amount
+FROM people p LEFT JOIN sold s ON s.kept = p.kept"""
+
+CUSTOMER_ERASURE_SQL = "WITH " + TYPED_TRANSACTIONS_CTE + """
+, held AS (
+  SELECT 'customers' AS store, CAST(custage AS VARCHAR) AS part, id BETWEEN 11 AND 20 AS hit FROM cust_master
+  UNION ALL
+  SELECT 'deliveries', file_name, regexp_full_match(trim(split_part(line, ',', 1), ' '), '[+]?0*(1[1-9]|20)')
+  FROM cust_feed
+  UNION ALL
+  SELECT 'history', batch_dt, custno BETWEEN 11 AND 20 FROM typed_txn)
+SELECT store, coalesce(part, '__HIVE_DEFAULT_PARTITION__') AS partition, count(*) AS rows_before,
+       count(*) FILTER (WHERE hit) AS erased
+FROM held GROUP BY store, part HAVING count(*) FILTER (WHERE hit) > 0"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = "WITH " + CURATED_CTE + """
+, b AS (SELECT DISTINCT custno, txn_date, product FROM curated
+        WHERE custno IS NOT NULL AND txn_date IS NOT NULL AND product IS NOT NULL),
+n AS (SELECT product, count(*) AS n FROM b GROUP BY product),
+pairs AS (SELECT x.product AS product_a, y.product AS product_b, count(*) AS baskets
+          FROM b x JOIN b y ON x.custno = y.custno AND x.txn_date = y.txn_date AND x.product < y.product
+          GROUP BY 1, 2)
+SELECT product_a, product_b, baskets, p.n AS baskets_a, q.n AS baskets_b,
+       baskets::DOUBLE * (SELECT count(*) FROM (SELECT DISTINCT custno, txn_date FROM b)) / (p.n::DOUBLE * q.n) AS lift
+FROM pairs JOIN n p ON p.product = product_a JOIN n q ON q.product = product_b"""
+
 _NAMED = {
     "customer_typed_parse": CUSTOMER_TYPED_PARSE_SQL,
     "customer_malformed_quarantine": CUSTOMER_MALFORMED_QUARANTINE_SQL,
@@ -731,6 +769,9 @@ _NAMED = {
     "sales_fact_build": SALES_FACT_BUILD_SQL,
     "daily_sales_restatement": DAILY_SALES_RESTATEMENT_SQL,
     "history_append_audit": HISTORY_APPEND_AUDIT_SQL,
+    "customer_merge_duplicates": CUSTOMER_MERGE_DUPLICATES_SQL,
+    "customer_erasure": CUSTOMER_ERASURE_SQL,
+    "products_bought_together": PRODUCTS_BOUGHT_TOGETHER_SQL,
 }
 
 

@@ -8,8 +8,8 @@ import os
 import pytest
 
 from compare import diff, duck, duck_rows, spark_rows
-from landfall.plans import (analytics, customers, history, jobs, monitoring, reference_sql, sales,
-                            transactions)
+from landfall.plans import (analytics, baskets, customers, history, jobs, monitoring, persons,
+                            reference_sql, sales, transactions)
 
 JOBS = {
     "customer_typed_parse": customers.customer_typed_parse,
@@ -77,6 +77,9 @@ JOBS = {
     "sales_fact_build": sales.sales_fact_build,
     "daily_sales_restatement": sales.daily_sales_restatement,
     "history_append_audit": history.history_append_audit,
+    "customer_merge_duplicates": persons.customer_merge_duplicates,
+    "customer_erasure": persons.customer_erasure,
+    "products_bought_together": baskets.products_bought_together,
 }
 
 SQL = reference_sql.all_queries()
