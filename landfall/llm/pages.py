@@ -1,9 +1,10 @@
 """Main text of web pages, by mark-up and by comparison with the nearest page of the host.
 
 Elements that announce themselves as menus, footers, adverts, forms or comments are left out.
-A page that marks its article says itself what is left. On other pages, the template is what
-the page shares with its neighbours: pages are sorted by URL path within each host, the text
-lines of neighbours are aligned by their longest common subsequence, and shared lines go.
+From what is left, the template goes, which is what a page shares with its neighbours: pages are
+sorted by URL path within each host, and the text lines of neighbours are aligned by their longest
+common subsequence. A shared line goes, unless the page marks its article. Articles of a host may
+have sentences in common, so there a box goes if both neighbours have all of it, and nothing else.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ import html
 import re
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landfall import workspace
 from landfall.llm.frames import map_rows
 from landfall.operators.skew import positions_within
 
@@ -48,6 +50,8 @@ TABLE = {"table"}
 WITHIN = {"li": {"ul", "ol", "menu", "td", "th"}, "dt": {"dl", "td", "th"}, "dd": {"dl", "td", "th"},
           **dict.fromkeys("td th tr tbody thead tfoot caption".split(), TABLE)}
 CELL = {"td", "th", "caption", "button"}
+#: Elements that set apart a box within an article.
+BOXES = frozenset(("div", "section"))
 IN_HEAD = frozenset("head base link meta".split())
 
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -60,8 +64,8 @@ _HINT = re.compile(
     r"|related|popup|modal|widget)"
     r"(?:[-_]?(?:ads?|area|banner|bar|block|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list"
     r"|menu|notice|overlay|posts?|right|section|slot|thread|top|unit|widget|wrap|wrapper|[0-9]+))*", re.IGNORECASE)
-#: How a page marks its article, for the engine and for the parser.
-ARTICLE = r"(?i)<(article|main)[\s>]"
+#: The box of a line on a page that marks no article.
+UNMARKED = -1
 
 
 def announced(attributes: str) -> bool:
@@ -74,6 +78,9 @@ class Elements:
 
     def __init__(self) -> None:
         self.names: list[str] = []
+        #: For each open element, the number of the innermost box around its text; 0 is the article.
+        self.boxes: list[int] = []
+        self.opened = 0
         self.count: Counter[str] = Counter()
         self.skip: int | None = None
         self.article: int | None = None
@@ -81,6 +88,9 @@ class Elements:
     def open(self, name: str, skip: bool) -> None:
         if skip and self.skip is None:
             self.skip = len(self.names)
+        self.opened += 1
+        around = self.boxes[-1] if self.boxes else 0
+        self.boxes.append(self.opened if name in BOXES else 0 if name in ("article", "main") else around)
         self.names.append(name)
         self.count[name] += 1
 
@@ -93,7 +103,7 @@ class Elements:
             if self.names[at] in wanted:
                 to = at + 1 if self.names[at] in INLINE else len(self.names)
                 self.count.subtract(self.names[at:to])
-                del self.names[at:to]
+                del self.names[at:to], self.boxes[at:to]
                 if self.skip is not None and self.skip >= at:
                     self.skip = None if self.skip < to else self.skip - 1
                 elif self.skip is not None and to == at + 1 and at < self.skip:
@@ -113,14 +123,20 @@ class Elements:
 
 def lines(page: str | None) -> list[str]:
     """The text lines of the page that may be main text: those of its article, if it marks one."""
+    return [line for _, line in boxed_lines(page)]
+
+
+def boxed_lines(page: str | None) -> list[tuple[int, str]]:
+    """The same lines, each with the number of its box within the article: 0 if it stands in none,
+    ``UNMARKED`` if the page marks no article."""
     page = page or ""
-    found: list[tuple[bool, str]] = []
+    found: list[tuple[bool, int, str]] = []
     text: list[str] = []
     now, at = Elements(), 0
 
     def end_line() -> None:
         if line := " ".join(html.unescape("".join(text)).split()):
-            found.append((inside, line))
+            found.append((inside, now.boxes[-1] if now.boxes else 0, line))
         text.clear()
 
     for m in _TOKEN.finditer(page):
@@ -148,8 +164,8 @@ def lines(page: str | None) -> list[str]:
         text.append(page[at:])
     inside = now.count["article"] + now.count["main"] > 0
     end_line()
-    marked = any(own for own, _ in found)
-    return [line for own, line in found if own or not marked]
+    marked = any(own for own, _, _ in found)
+    return [(box if marked else UNMARKED, line) for own, box, line in found if own or not marked]
 
 
 def shared_lines(a: np.ndarray, b: np.ndarray) -> list[int]:
@@ -171,44 +187,58 @@ def shared_lines(a: np.ndarray, b: np.ndarray) -> list[int]:
     return out[::-1]
 
 
+def template_lines(own: np.ndarray, size: np.ndarray, box: np.ndarray, near: Iterable[np.ndarray | None]) -> list[int]:
+    """Positions of the lines that a page has from its host's template, given the hash, length and
+    box of each line and the hashes of the two neighbours."""
+    shared = []
+    for other in near:
+        same = [] if other is None else shared_lines(own, other)
+        # Copies of one article share most of their text, not just a template.
+        shared.append(set(same) if 2 * sum(size[i] for i in same) <= sum(size) else set())
+    if UNMARKED in box:
+        return sorted(set.union(*shared))
+    both = set.intersection(*shared)
+    kept = {0} | {number for i, number in enumerate(box) if i not in both}
+    return [i for i in sorted(both) if box[i] not in kept]
+
+
 def _parsed(pages: DataFrame) -> DataFrame:
+    """The lines of every page and their boxes, with ``row``, which tells different pages apart."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["page_id", "url"]].assign(lines=[lines(page) for page in batch["html"]])
-
-    return map_rows(pages.select("page_id", "url", "html"), "page_id", run, "url string, lines array<string>")
-
-
-def _without_shared(parsed: DataFrame) -> DataFrame:
-    """Removes the lines that a page shares with the pages before and after it on its host."""
-    address = F.regexp_extract("url", r"^(?:[a-zA-Z][^:/?#]*:)?(?://)?([^/?#]*)([^?#]*)", 1)
-    path = F.regexp_extract("url", r"^(?:[a-zA-Z][^:/?#]*:)?(?://)?([^/?#]*)([^?#]*)", 2)
-    placed = positions_within(
-        parsed.withColumns({"host": F.coalesce(F.lower(address), F.lit("")), "path": F.coalesce(path, F.lit(""))}),
-        "host", "path", F.col("page_id"))
-    hashes = F.transform("lines", lambda line: F.xxhash64(line))
-    sizes = F.transform("lines", F.length)
+            found = [boxed_lines(page) for page in batch["html"]]
+            yield batch[["page_id", "url", "row"]].assign(
+                lines=[[line for _, line in page] for page in found], box=[[box for box, _ in page] for page in found])
+
+    row = F.md5(F.to_json(F.struct("page_id", "url", "html")))
+    return map_rows(pages.select("page_id", "url", "html", row.alias("row")), "page_id", run,
+                    "url string, row string, lines array<string>, box array<int>")
+
+
+def _template(parsed: DataFrame) -> DataFrame:
+    """``row`` and ``gone``, the positions of the template's lines, for each page that has any. Only
+    hashes of lines are moved, and a page that is there twice is no neighbour of itself."""
+    parts = r"^(?:[a-zA-Z][^:/?#]*:)?(?://)?([^/?#]*)([^?#]*)"
+    host, path = (F.coalesce(F.regexp_extract("url", parts, i), F.lit("")) for i in (1, 2))
+    hashed = parsed.select(
+        "row", "page_id", "box", F.lower(host).alias("host"), path.alias("path"),
+        F.transform("lines", lambda line: F.xxhash64(line)).alias("own"), F.transform("lines", F.length).alias("size"))
+    placed = positions_within(hashed.dropDuplicates(["row"]), "host", "path", F.col("page_id"), F.col("row"))
     for name, step in (("before", 1), ("after", -1)):
-        near = placed.select("host", (F.col("_pos") + step).alias("_pos"), hashes.alias(name))
+        near = placed.select("host", (F.col("_pos") + step).alias("_pos"), F.col("own").alias(name))
         placed = placed.join(near, ["host", "_pos"], "left")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept = []
-            for text, own, size, *near in zip(*(batch[c] for c in ("lines", "own", "size", "before", "after"))):
-                gone: set[int] = set()
-                for other in near:
-                    if other is not None:
-                        shared = shared_lines(own, other)
-                        # Copies of one article share most of their text, not just a template.
-                        if 2 * sum(size[i] for i in shared) <= sum(size):
-                            gone.update(shared)
-                kept.append([line for i, line in enumerate(text) if i not in gone])
-            yield batch[["page_id", "url"]].assign(lines=kept)
-
-    near = placed.withColumns({"own": hashes, "size": sizes}).select(
-        "page_id", "url", "lines", "own", "size", "before", "after")
-    return map_rows(near, "page_id", run, "url string, lines array<string>")
+            near = zip(batch["before"], batch["after"])
+            yield batch[["row"]].assign(gone=[
+                template_lines(*page) for page in zip(batch["own"], batch["size"], batch["box"], near)])
+
+    found = map_rows(placed.select("row", "own", "size", "box", "before", "after"), "row", run, "gone array<int>")
+    # Once written, its size is known: a small one is sent to the pages, rather than pages to it.
+    target = workspace.run_folder(parsed.sparkSession, "page-template")
+    found.where(F.size("gone") > 0).write.parquet(target)
+    return parsed.sparkSession.read.parquet(target)
 
 
 def main_text(pages: DataFrame) -> DataFrame:
@@ -220,9 +250,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     Every row gives one row, also those with a null or repeated ``page_id``.
     Other columns are ignored.
     """
-    marked = F.coalesce(F.col("html").rlike(ARTICLE), F.lit(True))
-    text = _parsed(pages.where(marked))
-    rest = pages.where(~marked)
-    if not rest.isEmpty():
-        text = text.unionByName(_without_shared(_parsed(rest)))
-    return text.select("page_id", "url", F.array_join("lines", " ").alias("text"))
+    parsed = _parsed(pages)
+    gone = F.coalesce("gone", F.array().cast("array<int>"))
+    kept = F.filter("lines", lambda line, i: ~F.array_contains(gone, i))
+    return parsed.join(_template(parsed), "row", "left").select(
+        "page_id", "url", F.array_join(kept, " ").alias("text"))

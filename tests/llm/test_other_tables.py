@@ -43,6 +43,19 @@ def test_main_text(spark):
         4: "Alone", 5: "", 6: ""}
 
 
+def test_template_boxes_leave_marked_articles(spark):
+    # Made-up pages of one host. All have the same box within the article, under a name that says nothing.
+    page = "<article><h2>Summary</h2><p>{0}</p><div class=x7><b>Join</b> our list<p>Every week</div><div>Egg<p>{1}</div></article>"
+    told = ["The first story is about a lake.", "Here a bridge is built at last.", "Nobody expected such a harvest.",
+            "A new school opens in the old town."]
+    rows = [(i, f"http://a.example/{i}", page.format(text, text[::-1])) for i, text in enumerate(told)]
+    found = pages.main_text(spark.createDataFrame([*rows, rows[1]], "page_id long, url string, html string")).collect()
+    # The first and the last page have one neighbour only, which is no proof.
+    box = "Join our list Every week "
+    assert sorted((r.page_id, r.text) for r in found) == [
+        (i, f"Summary {told[i]} {box if i in (0, 3) else ''}Egg {told[i][::-1]}") for i in (0, 1, 1, 2, 3)]
+
+
 def test_page_elements_end_where_html_ends_them():
     # Made-up pages.
     pages_and_lines = {
